@@ -55,3 +55,43 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder, job, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+from claimlens.plans import frames as fr
+from claimlens.plans import scoring_queries as sq
+from claimlens.operators.tree_ensemble import MalformedModel
+
+MODEL_CASES = [
+    (fr.fixed_model_features, fr.FIXED_MODEL_FEATURES_SQL),
+    (fr.boosting_model_frame, fr.BOOSTING_MODEL_FRAME_SQL),
+    (fr.ordinal_model_frame, fr.ORDINAL_MODEL_FRAME_SQL),
+    (fr.explained_model_frame, fr.EXPLAINED_MODEL_FRAME_SQL),
+    (fr.forest_feature_vectors, fr.FOREST_FEATURE_VECTORS_SQL),
+    (fr.feature_transform_replay, fr.FEATURE_TRANSFORM_REPLAY_SQL),
+    (sq.predict_fixed_trees, sq.PREDICT_FIXED_TREES_SQL),
+    (sq.accuracy, sq.ACCURACY_SQL),
+    (sq.confusion_matrix, sq.CONFUSION_MATRIX_SQL),
+    (sq.classification_report, sq.CLASSIFICATION_REPORT_SQL),
+    (sq.macro_f1, sq.MACRO_F1_SQL),
+    (sq.weighted_f1, sq.WEIGHTED_F1_SQL),
+    (sq.one_vs_rest_auc, sq.ONE_VS_REST_AUC_SQL),
+    (sq.score_curves, sq.SCORE_CURVES_SQL),
+    (sq.predict_ordinal_fixed, sq.PREDICT_ORDINAL_FIXED_SQL),
+    (sq.predict_softmax_fixed, sq.PREDICT_SOFTMAX_FIXED_SQL),
+]
+
+
+TREE_JOBS = {sq.predict_fixed_trees, sq.accuracy, sq.confusion_matrix, sq.classification_report, sq.macro_f1,
+             sq.weighted_f1, sq.one_vs_rest_auc, sq.score_curves}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+def test_model_frames_and_scores_match_duckdb(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    if folder == "odd" and job in TREE_JOBS:
+        # The odd copy of the saved tree model has nodes without features, children or leaf values.
+        with pytest.raises(MalformedModel):
+            job(spark, data_dir)
+        return
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
