@@ -9,14 +9,14 @@ from claimlens.functions.codes import encode_outcome
 
 
 def one_per_claim(df: DataFrame, key: str = "claim_id") -> DataFrame:
-    """Keep one row per claim.
+    """Keep one row per claim (per ``key``).
 
-    Repeated claims rows are exact copies, so which copy survives does not
-    matter. ``dropDuplicates`` is planned as a hash aggregate with a map-side
-    partial step, so even a claim stored millions of times is collapsed
-    before the shuffle rather than in one task.
+    Rows that share a key are exact copies, so dropping repeated rows leaves
+    one row per key. ``distinct`` plans as a hash aggregate keyed on the whole
+    row with a map-side partial step: a claim stored millions of times is
+    collapsed inside each task before anything is shuffled.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def labelled_claims(df: DataFrame, outcome: str = "appealOutcome", out: str = "appealOutcome_encoded") -> DataFrame:
