@@ -55,9 +55,21 @@ def random_split(
     return df.withColumn(out, expr)
 
 
-def class_rank(df: DataFrame, label: str, key: str = "claim_id", seed: int = 42, salt: str = "rank", out: str = "_rank") -> DataFrame:
-    """Add ``out``: the row's 1-based position inside its class, ordered by hash then key."""
-    u = hash_unit(key, seed, salt)
+def class_rank(
+    df: DataFrame,
+    label: str,
+    key: str = "claim_id",
+    seed: int = 42,
+    salt: str = "rank",
+    out: str = "_rank",
+    order: Column | None = None,
+) -> DataFrame:
+    """Add ``out``: the row's 1-based position inside its class, ordered by hash then key.
+
+    ``order`` replaces the hash with any value in [0, 1) (for example a
+    monotone map of a score); buckets then follow that value.
+    """
+    u = hash_unit(key, seed, salt) if order is None else order
     rows = df.withColumn("_u", u)
     counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     sizes = {r[label]: r["_n"] for r in counts.collect()}
