@@ -123,13 +123,80 @@ def tree_expression(tree: Tree, node_id: int = 0) -> Column:
     return F.when(x.isNull(), left if node.missing_left else right).when(x < F.lit(node.threshold), left).otherwise(right)
 
 
+def _balanced_sum(terms: list[Column]) -> Column:
+    """Sum as a balanced tree, so the expression depth grows with log(n), not n."""
+    if not terms:
+        return F.lit(0.0)
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
+
+
 def class_margins(trees: Sequence[Tree], classes: int) -> list[Column]:
     """Margin of every class: the sum of its trees' leaf values."""
-    sums: list[Column | None] = [None] * classes
+    per_class: list[list[Column]] = [[] for _ in range(classes)]
     for t in trees:
-        e = tree_expression(t)
-        sums[t.class_index] = e if sums[t.class_index] is None else sums[t.class_index] + e
-    return [s if s is not None else F.lit(0.0) for s in sums]
+        per_class[t.class_index].append(tree_expression(t))
+    return [_balanced_sum(terms) for terms in per_class]
+
+
+# Ensembles with more nodes than this are scored in Arrow batches rather than as one expression.
+EXPRESSION_NODE_LIMIT = 4000
+
+
+def _flat(tree: Tree, features: Sequence[str]):
+    """Node arrays of a tree for vectorised traversal."""
+    size = max(tree.nodes) + 1
+    feat = np.full(size, -1)
+    thr = np.zeros(size)
+    left = np.zeros(size, dtype=np.int64)
+    right = np.zeros(size, dtype=np.int64)
+    miss_left = np.zeros(size, dtype=bool)
+    value = np.zeros(size)
+    index = {f: i for i, f in enumerate(features)}
+    for n in tree.nodes.values():
+        if n.is_leaf:
+            value[n.node_id] = n.leaf_value
+        else:
+            feat[n.node_id] = index[n.feature]
+            thr[n.node_id] = n.threshold
+            left[n.node_id], right[n.node_id] = n.left, n.right
+            miss_left[n.node_id] = n.missing_left
+    return feat, thr, left, right, miss_left, value
+
+
+def _margins_arrow(trees: Sequence[Tree], features: Sequence[str], classes: int, keep: Sequence[str]):
+    flats = [(t.class_index, _flat(t, features)) for t in trees]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = np.stack(
+                [np.asarray(batch.column(f).cast(pa.float64()).to_numpy(zero_copy_only=False), dtype=float) for f in features],
+                axis=1,
+            )
+            rows = np.arange(len(x))
+            margins = np.zeros((len(x), classes))
+            for k, (feat, thr, left, right, miss_left, value) in flats:
+                node = np.zeros(len(x), dtype=np.int64)
+                while True:
+                    f = feat[node]
+                    active = f >= 0
+                    if not active.any():
+                        break
+                    v = x[rows, np.maximum(f, 0)]
+                    missing = np.isnan(v)
+                    with np.errstate(invalid="ignore"):
+                        go_left = np.where(missing, miss_left[node], v < thr[node])
+                    node = np.where(active, np.where(go_left, left[node], right[node]), node)
+                margins[:, k] += value[node]
+            cols = {c: batch.column(c) for c in keep}
+            for k in range(classes):
+                cols[f"margin_{k}"] = pa.array(margins[:, k])
+            yield pa.RecordBatch.from_pydict(cols)
+
+    return run
 
 
 def softmax(margins: Sequence[Column]) -> list[Column]:
@@ -160,8 +227,15 @@ def argmax(values: Sequence[Column]) -> Column:
 
 def score(features: DataFrame, trees: Sequence[Tree], classes: int = 3, keep: Sequence[str] = ("claim_id",)) -> DataFrame:
     """``keep..., margin_k..., p_k..., prediction`` for every row."""
-    margins = class_margins(trees, classes)
-    staged = features.select(*keep, *[m.alias(f"margin_{k}") for k, m in enumerate(margins)])
+    if sum(len(t.nodes) for t in trees) <= EXPRESSION_NODE_LIMIT:
+        margins = class_margins(trees, classes)
+        staged = features.select(*keep, *[m.alias(f"margin_{k}") for k, m in enumerate(margins)])
+    else:
+        used = sorted({n.feature for t in trees for n in t.nodes.values() if not n.is_leaf})
+        inputs = features.select(*keep, *[F.col(f"`{f}`").cast("double").alias(f) for f in used if f not in keep])
+        fields = [inputs.schema[c].simpleString() for c in keep]
+        schema = ", ".join(fields + [f"margin_{k} double" for k in range(classes)])
+        staged = inputs.mapInArrow(_margins_arrow(trees, used, classes, keep), schema)
     probs = softmax([F.col(f"margin_{k}") for k in range(classes)])
     staged = staged.select("*", *[p.alias(f"p_{k}") for k, p in enumerate(probs)])
     return staged.withColumn("prediction", argmax([F.col(f"p_{k}") for k in range(classes)]))

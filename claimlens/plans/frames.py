@@ -83,10 +83,15 @@ FROM {_CLAIMS_ONCE} c LEFT JOIN p USING (insuranceName) LEFT JOIN d USING (docum
 """
 
 
-def boosting_frame_of(claims: DataFrame) -> DataFrame:
-    """Charges (missing 0), age (missing 0), payer share of all rows (null 0) and class code."""
+def boosting_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
+    """Charges (missing 0), age (missing 0), payer share of all rows (null 0) and class code.
+
+    Shares are counted over ``stats_from`` (default: all claims rows), so a
+    model can take them from its training claims only.
+    """
     rows = labelled_claims(claims)
-    rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=claims, missing_value=0.0)
+    counted = claims if stats_from is None else stats_from
+    rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=counted, missing_value=0.0)
     return rows.select(
         "claim_id",
         fill_with(F.col("totalCharges"), 0.0).alias("totalCharges"),
@@ -111,10 +116,11 @@ WHERE c.appealOutcome IN ('Denied', 'Document Request', 'Paid')
 """
 
 
-def ordinal_frame_of(claims: DataFrame) -> DataFrame:
+def ordinal_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Charges and age (missing stays null), document share (null 0), four flags and class code."""
     rows = labelled_claims(claims)
-    rows = frequency_encode(rows, "documentType", "documentType_freq", counted=claims, missing_value=0.0)
+    counted = claims if stats_from is None else stats_from
+    rows = frequency_encode(rows, "documentType", "documentType_freq", counted=counted, missing_value=0.0)
     return rows.select(
         "claim_id",
         present_number("totalCharges").alias("totalCharges"),
@@ -140,16 +146,18 @@ WHERE c.appealOutcome IN ('Denied', 'Document Request', 'Paid')
 """
 
 
-def explained_frame_of(claims: DataFrame) -> DataFrame:
+def explained_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Payer and code shares among present values, z-scored charges and age, and label.
 
-    Every statistic is taken over the labelled claims themselves.
+    Every statistic is taken over the labelled claims themselves, or over the
+    labelled claims of ``stats_from`` when given (a model's training claims).
     """
     rows = labelled_claims(claims)
-    rows = frequency_encode(rows, "insuranceName", "insuranceName_freq", over="non_null", missing_value=0.0)
-    rows = frequency_encode(rows, "initialcarccode", "initialcarccode_freq", over="non_null", missing_value=0.0)
+    fit = rows if stats_from is None else labelled_claims(stats_from)
+    rows = frequency_encode(rows, "insuranceName", "insuranceName_freq", counted=fit, over="non_null", missing_value=0.0)
+    rows = frequency_encode(rows, "initialcarccode", "initialcarccode_freq", counted=fit, over="non_null", missing_value=0.0)
     rows = rows.withColumn("age", ages.age_year_or_zero("dob").cast("double"))
-    stats = mean_std(rows, ["totalCharges", "age"], ddof=0)
+    stats = mean_std(fit.withColumn("age", ages.age_year_or_zero("dob").cast("double")), ["totalCharges", "age"], ddof=0)
     return rows.select(
         "claim_id",
         "insuranceName_freq",
