@@ -214,3 +214,46 @@ def forest_workflow(spark: SparkSession, data_dir: str, claims_table: str | None
         ],
         "train_rows bigint, validation_rows bigint, test_rows bigint, test_accuracy double, baseline_accuracy double",
     )
+
+
+# ---------------------------------------------------------------- grid search
+
+# Trees x maximum depth (None: unlimited) x minimum rows to split, in the order ties are broken.
+GRID = [(trees, depth, split) for trees in (200, 500) for depth in (10, 20, None) for split in (2, 5)]
+
+
+def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
+    """Mean five-fold macro F1 of a class-balanced forest over the twelve grid settings; the best is refitted."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from claimlens.operators import metrics
+
+    claims = tables.claims(spark, data_dir)
+    train, _ = _explained_split(claims)
+    folds = splits.stratified_folds(labelled_claims(claims).select("claim_id", LABEL), LABEL, k=5, seed=SEED)
+    rows = _assembled(train.join(folds.select("claim_id", "fold"), "claim_id"), EXPLAINED_FEATURES).withColumn(
+        LABEL, F.col(LABEL).cast("double")
+    ).cache()
+
+    def forest_for(trees: int, depth: int | None, split: int) -> RandomForestClassifier:
+        # MLlib grows at most 30 levels and splits a node only when both children keep
+        # minInstancesPerNode rows: ceil(split / 2) is the closest match to a minimum split size.
+        return _forest(trees, depth or 30, minInstancesPerNode=max(1, -(-split // 2)), featureSubsetStrategy="sqrt",
+                       weightCol="weight")
+
+    def score(args) -> float:
+        (trees, depth, split), f = args
+        fit_rows = with_class_weights(rows.where(F.col("fold") != f), LABEL, "weight")
+        model = forest_for(trees, depth, split).fit(fit_rows)
+        scored = model.transform(rows.where(F.col("fold") == f))
+        return metrics.macro_f1(metrics.confusion_counts(scored, LABEL, "prediction")).first()[0]
+
+    jobs = [(g, f) for g in GRID for f in range(5)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(score, jobs))
+    means = [sum(scores[i * 5 : (i + 1) * 5]) / 5 for i in range(len(GRID))]
+    best = max(range(len(GRID)), key=lambda i: (means[i], -i))
+    forest_for(*GRID[best]).fit(with_class_weights(rows, LABEL, "weight"))
+    rows.unpersist()
+    data = [(t, d, s, m, i == best) for i, ((t, d, s), m) in enumerate(zip(GRID, means))]
+    return spark.createDataFrame(data, "trees int, max_depth int, min_split int, mean_macro_f1 double, best boolean")
