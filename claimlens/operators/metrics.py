@@ -151,7 +151,8 @@ def roc_points(scored: DataFrame, label: str, prob_cols: Sequence[str], buckets:
     within = Window.partitionBy("class_index", "_b").orderBy(F.col("threshold").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    pts = attach(per_t, per_bucket, ["class_index", "_b"], how="inner").withColumn(
+    # At most classes x buckets rows: a size known without measuring.
+    pts = attach(per_t, per_bucket, ["class_index", "_b"], how="inner", lookup_rows=len(prob_cols) * buckets).withColumn(
         "tp", F.col("_pos_above") + F.sum("pos").over(within)
     ).withColumn("fp", F.col("_neg_above") + F.sum("neg").over(within))
     pts = attach(pts, totals, "class_index", how="inner", lookup_rows=len(prob_cols))

@@ -50,9 +50,10 @@ def exact_percentiles(
         F.count(F.lit(1)).alias("_m"),
         F.percentile_approx("_v", fracs, 20 * buckets).alias("_bounds"),
     )
+    groups_count = sketch.count()
 
     # Distinct values per bucket, with their multiplicity.
-    bucketed = attach(x, sketch.select(*keys, "_bounds"), keys, how="inner").withColumn(
+    bucketed = attach(x, sketch.select(*keys, "_bounds"), keys, how="inner", lookup_rows=groups_count).withColumn(
         "_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
     )
     counts = bucketed.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -78,7 +79,7 @@ def exact_percentiles(
 
     # Sort only the buckets that hold a wanted rank.
     candidate_buckets = wanted.select(*keys, "_b").distinct()
-    cand = attach(counts, candidate_buckets, keys + ["_b"], how="inner")
+    cand = attach(counts, candidate_buckets, keys + ["_b"], how="inner", lookup_rows=groups_count * 2 * len(probs))
     cand = cand.withColumn(
         "_end",
         F.sum("_c").over(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,16 @@ def one_per_claim(df: DataFrame, key: str = "claim_id") -> DataFrame:
     return df.distinct()
 
 
-def labelled_claims(df: DataFrame, outcome: str = "appealOutcome", out: str = "appealOutcome_encoded") -> DataFrame:
-    """Claims whose outcome is exactly one of the three classes, one per claim, with the class code."""
+def labelled_claims(
+    df: DataFrame, columns: Sequence[str] | None = None, outcome: str = "appealOutcome", out: str = "appealOutcome_encoded"
+) -> DataFrame:
+    """Claims whose outcome is exactly one of the three classes, one per claim, with the class code.
+
+    Pass ``columns`` to keep only those (plus claim_id and the outcome): the
+    projection happens before deduplication, so unused columns are neither
+    read nor shuffled.
+    """
+    if columns is not None:
+        keep = ["claim_id", outcome] + [c for c in columns if c not in ("claim_id", outcome)]
+        df = df.select(*keep)
     return one_per_claim(df.withColumn(out, encode_outcome(outcome)).where(F.col(out).isNotNull()))

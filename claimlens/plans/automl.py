@@ -96,7 +96,7 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_rows(claims: DataFrame) -> DataFrame:
     """Labelled claims with the baseline's raw features: code, document type, charges, age (days / 365)."""
-    rows = labelled_claims(claims)
+    rows = labelled_claims(claims, ["initialcarccode", "documentType", "totalCharges", "dob"])
     return rows.select(
         "claim_id",
         "initialcarccode",

@@ -68,7 +68,8 @@ MODEL_COLUMNS_SQL = "SELECT claim_id, dob, insuranceName, initialcarccode, docum
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payer null -> 'unknown', code null -> 'Unknown', charges null or NaN -> 0."""
-    df = one_per_claim(tables.claims(spark, data_dir))
+    cols = ["claim_id", "insuranceName", "initialcarccode", "documentType", "totalCharges", "appealOutcome"]
+    df = one_per_claim(tables.claims(spark, data_dir).select(*cols))
     return df.select(
         "claim_id",
         F.coalesce("insuranceName", F.lit("unknown")).alias("insuranceName"),
@@ -89,7 +90,7 @@ FROM {_CLAIMS_ONCE}
 
 def carc_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason-code missing flag, prefix, and five- and four-category variants."""
-    df = one_per_claim(tables.claims(spark, data_dir))
+    df = one_per_claim(tables.claims(spark, data_dir).select("claim_id", "initialcarccode"))
     return df.select(
         "claim_id",
         code_missing("initialcarccode").alias("code_missing"),
@@ -108,7 +109,7 @@ FROM {_CLAIMS_ONCE}
 
 def carc_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six 0/1 category indicators per claim; exactly one is 1."""
-    df = one_per_claim(tables.claims(spark, data_dir))
+    df = one_per_claim(tables.claims(spark, data_dir).select("claim_id", "initialcarccode"))
     flags = category_indicators(carc_category("initialcarccode"), ALL_CATEGORIES)
     return df.select("claim_id", *[c.alias(n) for n, c in flags.items()])
 
@@ -125,7 +126,7 @@ CARC_ONE_HOT_SQL = (
 
 def outcome_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome class code (exact names only) and the name decoded back from it."""
-    df = one_per_claim(tables.claims(spark, data_dir))
+    df = one_per_claim(tables.claims(spark, data_dir).select("claim_id", "appealOutcome"))
     code = encode_outcome("appealOutcome")
     return df.select("claim_id", code.alias("appealOutcome_encoded"), decode_outcome(code).alias("outcome_name"))
 
@@ -139,7 +140,7 @@ FROM {_CLAIMS_ONCE}
 
 def age_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age on the reference date by all five formulas."""
-    df = one_per_claim(tables.claims(spark, data_dir))
+    df = one_per_claim(tables.claims(spark, data_dir).select("claim_id", "dob"))
     return df.select(
         "claim_id",
         ages.age_calendar_year("dob").alias("age_calendar_year"),
@@ -162,7 +163,7 @@ FROM {_CLAIMS_ONCE}
 
 def parse_intake_dob(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birth-date text of every intake record, parsed where it names a real date."""
-    df = one_per_claim(tables.intake(spark, data_dir), key="record_id")
+    df = one_per_claim(tables.intake(spark, data_dir).select("record_id", "dob"), key="record_id")
     return df.select("record_id", "dob", parse_date_text("dob").alias("dob_parsed"))
 
 
@@ -383,7 +384,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight N / (K n_c) per class present among labelled claims."""
     from claimlens.operators.weights import class_weights
 
-    return class_weights(labelled_claims(tables.claims(spark, data_dir)), "appealOutcome_encoded")
+    return class_weights(labelled_claims(tables.claims(spark, data_dir), []), "appealOutcome_encoded")
 
 
 BALANCED_CLASS_WEIGHTS_SQL = f"""

@@ -39,6 +39,9 @@ BOOSTING_FEATURES = ["totalCharges", "age", "insurance_freq_enc"]
 
 EXPLAINED_FEATURES = ["insuranceName_freq", "initialcarccode_freq", "totalCharges", "age"]
 
+# Raw claims columns the forest features are built from.
+FOREST_RAW = ["insuranceName", "initialcarccode", "dob", "totalCharges"]
+
 
 def _flags() -> list:
     return [c.alias(n) for n, c in category_indicators(carc_category_basic("initialcarccode"), MODEL_FLAG_CATEGORIES).items()]
@@ -46,7 +49,8 @@ def _flags() -> list:
 
 def fixed_features_of(claims: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The eight features read by the saved models, one row per claim (plus ``keep`` columns)."""
-    rows = one_per_claim(claims)
+    needed = ["claim_id", "totalCharges", "dob", "insuranceName", "documentType", "initialcarccode", *keep]
+    rows = one_per_claim(claims.select(*dict.fromkeys(needed)))
     rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=claims, missing_value=0.0)
     rows = frequency_encode(rows, "documentType", "documentType_freq", counted=claims, missing_value=0.0)
     return rows.select(
@@ -89,7 +93,7 @@ def boosting_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) ->
     Shares are counted over ``stats_from`` (default: all claims rows), so a
     model can take them from its training claims only.
     """
-    rows = labelled_claims(claims)
+    rows = labelled_claims(claims, ["totalCharges", "dob", "insuranceName"])
     counted = claims if stats_from is None else stats_from
     rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=counted, missing_value=0.0)
     return rows.select(
@@ -118,7 +122,7 @@ WHERE c.appealOutcome IN ('Denied', 'Document Request', 'Paid')
 
 def ordinal_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Charges and age (missing stays null), document share (null 0), four flags and class code."""
-    rows = labelled_claims(claims)
+    rows = labelled_claims(claims, ["totalCharges", "dob", "documentType", "initialcarccode"])
     counted = claims if stats_from is None else stats_from
     rows = frequency_encode(rows, "documentType", "documentType_freq", counted=counted, missing_value=0.0)
     return rows.select(
@@ -152,8 +156,9 @@ def explained_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -
     Every statistic is taken over the labelled claims themselves, or over the
     labelled claims of ``stats_from`` when given (a model's training claims).
     """
-    rows = labelled_claims(claims)
-    fit = rows if stats_from is None else labelled_claims(stats_from)
+    needed = ["insuranceName", "initialcarccode", "totalCharges", "dob"]
+    rows = labelled_claims(claims, needed)
+    fit = rows if stats_from is None else labelled_claims(stats_from, needed)
     rows = frequency_encode(rows, "insuranceName", "insuranceName_freq", counted=fit, over="non_null", missing_value=0.0)
     rows = frequency_encode(rows, "initialcarccode", "initialcarccode_freq", counted=fit, over="non_null", missing_value=0.0)
     rows = rows.withColumn("age", ages.age_year_or_zero("dob").cast("double"))
@@ -227,7 +232,7 @@ def forest_inputs(claims: DataFrame) -> DataFrame:
 
 def forest_vectors_of(claims: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """Fitted feature vectors and frequency-ordered labels of labelled claims."""
-    rows = forest_inputs(labelled_claims(claims))
+    rows = forest_inputs(labelled_claims(claims, FOREST_RAW))
     model = Pipeline(
         stages=forest_feature_pipeline().getStages()
         + [StringIndexer(inputCol="appealOutcome", outputCol="label", stringOrderType="frequencyDesc")]
@@ -268,12 +273,13 @@ def feature_transform_replay(spark: SparkSession, data_dir: str, model_path: str
     """
     from claimlens.session import scratch_path
 
-    labelled = forest_inputs(labelled_claims(tables.claims(spark, data_dir)))
+    labelled = forest_inputs(labelled_claims(tables.claims(spark, data_dir), FOREST_RAW))
     fitted = forest_feature_pipeline().fit(labelled)
     path = model_path or scratch_path(spark, "forest-features")
     fitted.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    scored = reloaded.transform(forest_inputs(one_per_claim(tables.open_claims(spark, data_dir))))
+    opened = tables.open_claims(spark, data_dir).select("claim_id", *FOREST_RAW)
+    scored = reloaded.transform(forest_inputs(one_per_claim(opened)))
     return scored.select("claim_id", vector_to_array("features").alias("features"))
 
 

@@ -29,6 +29,7 @@ from claimlens.operators.stages import IndicesAsNumbers
 from claimlens.operators.weights import with_class_weights
 from claimlens.plans.frames import (
     EXPLAINED_FEATURES,
+    FOREST_RAW,
     ORDINAL_FEATURES,
     explained_frame_of,
     forest_feature_pipeline,
@@ -49,7 +50,7 @@ def holdout(claims: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
 
     The second frame is what feature statistics may be fitted on.
     """
-    labelled = labelled_claims(claims).select("claim_id", LABEL)
+    labelled = labelled_claims(claims, []).select("claim_id", LABEL)
     assigned = splits.stratified_split(labelled, LABEL, seed=seed).select("claim_id", "split")
     test_ids = assigned.where(F.col("split") == "test").select("claim_id")
     return assigned, claims.join(test_ids, "claim_id", "left_anti")
@@ -84,7 +85,7 @@ FOREST_VECTOR = ["insuranceName_index", "initialcarccode_index", "scaled_numeric
 
 def fit_forest_job(claims: DataFrame, model_path: str, assigned: DataFrame) -> DataFrame:
     """Fit the feature transforms and the 20-tree forest on training claims, save, reload, score test claims."""
-    rows = forest_inputs(labelled_claims(claims)).join(assigned, "claim_id")
+    rows = forest_inputs(labelled_claims(claims, FOREST_RAW)).join(assigned, "claim_id")
     train = rows.where(F.col("split") == "train").withColumn(LABEL, F.col(LABEL).cast("double"))
     test = rows.where(F.col("split") == "test")
     pipeline = Pipeline(
@@ -186,7 +187,7 @@ def ordinal_workflow(spark: SparkSession, data_dir: str, claims_table: str | Non
 def forest_workflow(spark: SparkSession, data_dir: str, claims_table: str | None = None) -> DataFrame:
     """70/15/15 split, features fitted on train, 20-tree forest, test accuracy beside the majority baseline."""
     claims = tables.claims_from_catalog(spark, claims_table) if claims_table else tables.claims(spark, data_dir)
-    rows = splits.random_split(forest_inputs(labelled_claims(claims)), seed=SEED)
+    rows = splits.random_split(forest_inputs(labelled_claims(claims, FOREST_RAW)), seed=SEED)
     train = rows.where(F.col("split") == "train").withColumn(LABEL, F.col(LABEL).cast("double"))
     model = Pipeline(
         stages=forest_feature_pipeline().getStages()
@@ -230,7 +231,7 @@ def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> Dat
 
     claims = tables.claims(spark, data_dir)
     train, _ = _explained_split(claims)
-    folds = splits.stratified_folds(labelled_claims(claims).select("claim_id", LABEL), LABEL, k=5, seed=SEED)
+    folds = splits.stratified_folds(labelled_claims(claims, []).select("claim_id", LABEL), LABEL, k=5, seed=SEED)
     rows = _assembled(train.join(folds.select("claim_id", "fold"), "claim_id"), EXPLAINED_FEATURES).withColumn(
         LABEL, F.col(LABEL).cast("double")
     ).cache()

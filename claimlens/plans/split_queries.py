@@ -19,7 +19,7 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fifth of the labelled claims held out for testing, every class keeping its share."""
-    df = labelled_claims(tables.claims(spark, data_dir)).select("claim_id", "appealOutcome_encoded")
+    df = labelled_claims(tables.claims(spark, data_dir), []).select("claim_id", "appealOutcome_encoded")
     return splits.stratified_split(df, "appealOutcome_encoded", seed=SEED).select(
         "claim_id", "appealOutcome_encoded", "split"
     )
@@ -27,7 +27,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five cross-validation folds of the labelled claims that keep class proportions."""
-    df = labelled_claims(tables.claims(spark, data_dir)).select("claim_id", "appealOutcome_encoded")
+    df = labelled_claims(tables.claims(spark, data_dir), []).select("claim_id", "appealOutcome_encoded")
     return splits.stratified_folds(df, "appealOutcome_encoded", k=5, seed=SEED).select(
         "claim_id", "appealOutcome_encoded", "fold"
     )
