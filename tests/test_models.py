@@ -83,6 +83,30 @@ def test_first_newton_split_matches_exhaustive_search(spark):
         assert math.isclose(lv, -g[left, k].sum() / (h[left, k].sum() + 1), rel_tol=1e-9)
 
 
+@pytest.mark.parametrize("mode", ["newton", "symmetric"])
+def test_copied_rows_fit_like_doubled_weights(spark, mode):
+    # Merging rows with equal bins must be exact: every row stored twice fits the same trees
+    # as every row stored once with weight 2.
+    df, _, _ = _made_up(spark, n=200)
+    # Five levels per feature, each holding many rows, so both tables get the same quantile edges.
+    df = df.select("claim_id", "label", *[F.least(F.greatest(F.round(F.col(c)), F.lit(-2.0)), F.lit(2.0)).alias(c) for c in "abc"])
+    doubled = df.withColumn("w", F.lit(2.0))
+    copied = df.unionByName(df).withColumn("w", F.lit(1.0))
+    cfg = boosting.BoostConfig(mode=mode, rounds=3, depth=2, learning_rate=0.3, l2=1.0, bins=16)
+    a = boosting.fit(doubled, ["a", "b", "c"], "label", 3, cfg, weight="w")
+    b = boosting.fit(copied, ["a", "b", "c"], "label", 3, cfg, weight="w")
+    assert len(a.trees) == len(b.trees)
+    for ta, tb in zip(a.trees, b.trees):
+        assert sorted(ta.nodes) == sorted(tb.nodes)
+        for i, na in ta.nodes.items():
+            nb = tb.nodes[i]
+            assert na.feature == nb.feature
+            if na.is_leaf:
+                assert math.isclose(na.leaf_value, nb.leaf_value, rel_tol=1e-9, abs_tol=1e-12)
+            else:
+                assert na.threshold == nb.threshold
+
+
 @pytest.mark.parametrize("mode", ["gradient", "newton", "symmetric"])
 def test_boosting_lowers_loss_and_covers_add_up(spark, mode):
     df, x, y = _made_up(spark)
