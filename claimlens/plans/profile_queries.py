@@ -45,6 +45,23 @@ def distinct_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_CODES_SQL = "SELECT DISTINCT initialcarccode FROM claims"
 
 
+# Ad-hoc exploration in SQL: the statement names the table ``claims`` and may spell columns in any case.
+EXPLORE_PAYERS_STATEMENT = "select distinct insurancename from claims"
+
+
+def claims_sql(spark: SparkSession, data_dir: str, statement: str = EXPLORE_PAYERS_STATEMENT) -> DataFrame:
+    """Run a SQL statement over the claims table, registered as the session view ``claims``.
+
+    Column names resolve ignoring case, so analysts can write them as they
+    read them; result columns take the statement's spelling.
+    """
+    tables.claims(spark, data_dir).createOrReplaceTempView("claims")
+    return spark.sql(statement)
+
+
+CLAIMS_SQL_SQL = "SELECT DISTINCT insuranceName AS insurancename FROM claims"
+
+
 def distinct_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct payer name as stored (null is one value)."""
     return tables.claims(spark, data_dir).select("insuranceName").distinct()

@@ -225,6 +225,59 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_ensemble.explain(features, trees, FIXED_FEATURES, classes=3)
 
 
+def open_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved models' eight features for every open claim, shares counted over the claims table."""
+    return fixed_features_of(tables.open_claims(spark, data_dir), stats_from=tables.claims(spark, data_dir))
+
+
+# Column names of the outcome report, as the appeal team reads it.
+REPORT_COLUMNS = ["Predicted Outcome", "Prob: Denied", "Prob: Document Request", "Prob: Paid"]
+
+
+def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every open claim: the saved tree model's predicted outcome by name and the three class
+    probabilities as text with three decimals, ready to hand to the appeal team."""
+    trees = tree_ensemble.load_ensemble(tables.tree_models(spark, data_dir), TREE_MODEL_ID)
+    scored = tree_ensemble.score(open_claim_features(spark, data_dir), trees, classes=3)
+    return scored.select(
+        "claim_id",
+        decode_outcome("prediction").alias(REPORT_COLUMNS[0]),
+        *[F.format_number(F.col(f"p_{k}"), 3).alias(name) for k, name in enumerate(REPORT_COLUMNS[1:])],
+    )
+
+
+def open_claims_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every open claim: the saved tree model's probabilities and prediction, and the feature
+    that pushes the predicted class's margin up the most, with its Shapley value.
+
+    The margins are rebuilt from the attributions (base plus the feature
+    values add up to each class margin), so probabilities, prediction and
+    top feature come from one aggregation keyed by claim, without joining
+    the scores back to the attributions.
+    """
+    trees = tree_ensemble.load_ensemble(tables.tree_models(spark, data_dir), TREE_MODEL_ID)
+    long = tree_ensemble.explain(open_claim_features(spark, data_dir), trees, FIXED_FEATURES, classes=3)
+    per_class = []
+    for k in range(3):
+        mine = F.col("class_index") == k
+        per_class += [
+            (F.max(F.when(mine, F.col("base_value"))) + F.sum(F.when(mine, F.col("shap_value")))).alias(f"margin_{k}"),
+            # Largest value first; equal values go to the feature name that sorts last.
+            F.max_by(F.when(mine, F.col("feature")), F.when(mine, F.struct("shap_value", "feature"))).alias(f"top_{k}"),
+            F.max(F.when(mine, F.col("shap_value"))).alias(f"top_value_{k}"),
+        ]
+    margins = long.groupBy("claim_id").agg(*per_class)
+    probs = tree_ensemble.softmax([F.col(f"margin_{k}") for k in range(3)])
+    scored = margins.select("*", *[p.alias(n) for p, n in zip(probs, PROBABILITY_NAMES)])
+    scored = scored.withColumn("prediction", tree_ensemble.argmax([F.col(n) for n in PROBABILITY_NAMES]))
+    def pick(prefix: str):
+        return F.element_at(F.array(*[F.col(f"{prefix}_{k}") for k in range(3)]), F.col("prediction") + 1)
+
+    return scored.select(
+        "claim_id", *PROBABILITY_NAMES, "prediction", pick("top").alias("top_feature"), pick("top_value").alias("top_attribution")
+    )
+
+
 def predict_ordinal_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, ordinal class and class probabilities under the saved ordinal model."""
     features = fixed_features_of(tables.claims(spark, data_dir))

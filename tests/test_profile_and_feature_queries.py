@@ -13,6 +13,7 @@ CASES = [
     (pq.row_count, pq.ROW_COUNT_SQL),
     (pq.distinct_codes, pq.DISTINCT_CODES_SQL),
     (pq.distinct_payers, pq.DISTINCT_PAYERS_SQL),
+    (pq.claims_sql, pq.CLAIMS_SQL_SQL),
     (pq.preview_claims, pq.PREVIEW_CLAIMS_SQL),
     (pq.null_counts, pq.NULL_COUNTS_SQL),
     (pq.schema_info, pq.SCHEMA_INFO_SQL),
