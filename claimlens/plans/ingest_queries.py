@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.session import scratch_path
 from claimlens.sources import tables
@@ -80,3 +81,41 @@ SELECT carc_category, count(*)::BIGINT AS claims, count_if(appealOutcome = 'Deni
        count_if(appealOutcome = 'Denied') / count(*) AS denial_rate
 FROM cat GROUP BY 1
 """
+
+
+def intake_batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: records, how many were produced before the batch date, and by how many days.
+
+    The batch date is the ``yyyyMMdd`` part of ``INB-yyyyMMdd-nn``; a record is
+    late when its ``received_at`` day (UTC) falls before it. Copies of a
+    record count once. Records without ``received_at`` are counted apart.
+    One grouping by batch, partially aggregated before the shuffle, so a
+    batch holding a large share of the feed is summed inside each task first.
+    """
+    records = tables.intake(spark, data_dir).select("record_id", "batch_id", "received_at").distinct()
+    digits = F.regexp_extract("batch_id", r"^INB-([0-9]{8})-", 1)
+    batch_date = F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")).cast("date")
+    days = F.datediff(batch_date, F.to_date("received_at"))
+    late = days > 0
+    dated = records.select("batch_id", batch_date.alias("batch_date"), "received_at", days.alias("days"), late.alias("late"))
+    return dated.groupBy("batch_id", "batch_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("late")).alias("late_records"),
+        F.max(F.when(F.col("late"), F.col("days"))).alias("max_days_late"),
+        F.avg(F.when(F.col("late"), F.col("days").cast("double"))).alias("mean_days_late"),
+        F.count_if(F.col("received_at").isNull()).alias("missing_received_at"),
+    )
+
+
+INTAKE_BATCH_LATENESS_SQL = r"""
+WITH r AS (SELECT DISTINCT record_id, batch_id, received_at FROM claim_intake),
+d AS (SELECT batch_id, try_strptime(nullif(regexp_extract(batch_id, '^INB-([0-9]{8})-', 1), ''), '%Y%m%d')::DATE AS batch_date,
+             received_at FROM r),
+l AS (SELECT *, date_diff('day', received_at::DATE, batch_date) AS days FROM d)
+SELECT batch_id, batch_date, count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE days > 0)::BIGINT AS late_records,
+       max(days) FILTER (WHERE days > 0)::INTEGER AS max_days_late,
+       avg(days::DOUBLE) FILTER (WHERE days > 0) AS mean_days_late,
+       count(*) FILTER (WHERE received_at IS NULL)::BIGINT AS missing_received_at
+FROM l GROUP BY batch_id, batch_date
+"""

@@ -366,3 +366,32 @@ SELECT insuranceName, count(*)::BIGINT AS claims, count(*) / (SELECT count(*) FR
             THEN count_if(appealOutcome = 'Denied') / count_if(appealOutcome IN ('Denied', 'Document Request', 'Paid')) END AS denial_rate
 FROM claims GROUP BY insuranceName
 """
+
+
+def payer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer names that differ only in letter case or surrounding spaces, with their claim counts.
+
+    One row per stored spelling whose normalised name (trimmed, lower case)
+    has more than one spelling: the normalised name, the spelling, its claims
+    rows, and the group's spelling count and total rows. Rows are first
+    counted per spelling (partial aggregation), so the window runs over the
+    small table of distinct spellings, never over claims rows.
+    """
+    per_name = tables.claims(spark, data_dir).where(F.col("insuranceName").isNotNull()).groupBy("insuranceName").count()
+    key = F.lower(F.trim("insuranceName"))
+    group = Window.partitionBy("normalized_name")
+    named = per_name.select(key.alias("normalized_name"), F.col("insuranceName").alias("payer_name"), F.col("count").alias("claims"))
+    return (
+        named.withColumn("spellings", F.count(F.lit(1)).over(group))
+        .withColumn("group_claims", F.sum("claims").over(group))
+        .where(F.col("spellings") > 1)
+    )
+
+
+PAYER_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT lower(trim(insuranceName)) AS normalized_name, insuranceName AS payer_name, count(*)::BIGINT AS claims
+           FROM claims WHERE insuranceName IS NOT NULL GROUP BY insuranceName),
+g AS (SELECT *, count(*) OVER (PARTITION BY normalized_name)::BIGINT AS spellings,
+             sum(claims) OVER (PARTITION BY normalized_name)::BIGINT AS group_claims FROM n)
+SELECT * FROM g WHERE spellings > 1
+"""

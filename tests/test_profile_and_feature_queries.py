@@ -5,6 +5,7 @@ import os
 import pytest
 
 from claimlens.plans import feature_queries as fq
+from claimlens.plans import ingest_queries as iq
 from claimlens.plans import profile_queries as pq
 from tests.oracle import assert_same_rows
 
@@ -30,6 +31,8 @@ CASES = [
     (pq.charges_by_category_outcome, pq.CHARGES_BY_CATEGORY_OUTCOME_SQL),
     (pq.denial_rate_by_category, pq.DENIAL_RATE_BY_CATEGORY_SQL),
     (pq.payer_denial_rates, pq.PAYER_DENIAL_RATES_SQL),
+    (pq.payer_name_variants, pq.PAYER_NAME_VARIANTS_SQL),
+    (iq.intake_batch_lateness, iq.INTAKE_BATCH_LATENESS_SQL),
     (fq.model_columns, fq.MODEL_COLUMNS_SQL),
     (fq.fill_missing, fq.FILL_MISSING_SQL),
     (fq.carc_features, fq.CARC_FEATURES_SQL),
