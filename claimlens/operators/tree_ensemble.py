@@ -318,14 +318,7 @@ def attributions_arrow(trees: Sequence[Tree], features: Sequence[str], classes:
                 for f in features
             }
             rows = len(keys)
-            phi = np.zeros((classes, len(features), rows))
-            base = np.zeros((classes, rows))
-            index = {f: i for i, f in enumerate(features)}
-            for t in trees:
-                contrib, empty = tree_shapley(t, x)
-                for f, v in contrib.items():
-                    phi[t.class_index, index[f]] += v
-                base[t.class_index] += empty
+            phi, base = _attributions(trees, x, features, classes, rows)
             out_keys = np.tile(keys, classes * len(features))
             out_class = np.repeat(np.arange(classes, dtype=np.int32), len(features) * rows)
             out_feature = np.tile(np.repeat(np.array(features, dtype=object), rows), classes)
@@ -345,6 +338,64 @@ def attributions_arrow(trees: Sequence[Tree], features: Sequence[str], classes:
     return run
 
 
+def _attributions(trees: Sequence[Tree], x: dict[str, np.ndarray], features: Sequence[str], classes: int, rows: int):
+    """Shapley values (class, feature, row) and base values (class, row) of a batch."""
+    phi = np.zeros((classes, len(features), rows))
+    base = np.zeros((classes, rows))
+    index = {f: i for i, f in enumerate(features)}
+    for t in trees:
+        contrib, empty = tree_shapley(t, x)
+        for f, v in contrib.items():
+            phi[t.class_index, index[f]] += v
+        base[t.class_index] += empty
+    return phi, base
+
+
+def top_attributions_arrow(trees: Sequence[Tree], features: Sequence[str], classes: int, key: str = "claim_id"):
+    """A ``mapInArrow`` function emitting, per row, every class margin and the feature with the
+    largest Shapley value for every class (equal values: the name that sorts last), with that value.
+
+    Margins are base plus the row's Shapley values, so one pass yields scores
+    and explanations together, one output row per input row.
+    """
+    # Order in which equal values are broken: the feature name sorting last wins.
+    by_name = np.argsort(np.array(features, dtype=object))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            x = {
+                f: np.asarray(batch.column(f).cast(pa.float64()).to_numpy(zero_copy_only=False), dtype=float)
+                for f in features
+            }
+            phi, base = _attributions(trees, x, features, classes, len(keys))
+            arrays, names = [pa.array(keys)], [key]
+            for k in range(classes):
+                ordered = phi[k][by_name]  # (features in name order, rows)
+                # argmax over the reversed order picks the last name among equal values.
+                pos = len(features) - 1 - np.argmax(ordered[::-1], axis=0)
+                best = by_name[pos]
+                arrays += [
+                    pa.array(base[k] + phi[k].sum(axis=0)),
+                    pa.array(np.array(features, dtype=object)[best], pa.string()),
+                    pa.array(phi[k][best, np.arange(len(keys))]),
+                ]
+                names += [f"margin_{k}", f"top_{k}", f"top_value_{k}"]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return run
+
+
+def explain_top(features: DataFrame, trees: Sequence[Tree], feature_names: Sequence[str], classes: int = 3, key: str = "claim_id") -> DataFrame:
+    """Per row: class margins and each class's strongest feature and its Shapley value (no shuffle)."""
+    fn = top_attributions_arrow(trees, list(feature_names), classes, key)
+    schema = ", ".join([f"{key} bigint"] + [f"margin_{k} double, top_{k} string, top_value_{k} double" for k in range(classes)])
+    cols = [key] + [F.col(f"`{f}`").cast("double").alias(f) for f in feature_names]
+    return features.select(*cols).mapInArrow(fn, schema)
+
+
 def explain(features: DataFrame, trees: Sequence[Tree], feature_names: Sequence[str], classes: int = 3, key: str = "claim_id") -> DataFrame:
     """Long table of exact Shapley attributions: one row per row key, class and feature."""
     fn = attributions_arrow(trees, list(feature_names), classes, key)

@@ -47,16 +47,20 @@ def _flags() -> list:
     return [c.alias(n) for n, c in category_indicators(carc_category_basic("initialcarccode"), MODEL_FLAG_CATEGORIES).items()]
 
 
-def fixed_features_of(claims: DataFrame, keep: Sequence[str] = (), stats_from: DataFrame | None = None) -> DataFrame:
+def fixed_features_of(
+    claims: DataFrame, keep: Sequence[str] = (), stats_from: DataFrame | None = None, copies: bool = True
+) -> DataFrame:
     """The eight features read by the saved models, one row per claim (plus ``keep`` columns).
 
     Payer and document shares are counted over ``stats_from`` (default: the
     given claims), so claims still waiting for an outcome can be encoded with
-    the shares of the claims table the models learned from.
+    the shares of the claims table the models learned from. ``copies=False``
+    states that no claim is stored twice, which saves the de-duplicating shuffle.
     """
     counted = claims if stats_from is None else stats_from
     needed = ["claim_id", "totalCharges", "dob", "insuranceName", "documentType", "initialcarccode", *keep]
-    rows = one_per_claim(claims.select(*dict.fromkeys(needed)))
+    rows = claims.select(*dict.fromkeys(needed))
+    rows = one_per_claim(rows) if copies else rows
     rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=counted, missing_value=0.0)
     rows = frequency_encode(rows, "documentType", "documentType_freq", counted=counted, missing_value=0.0)
     return rows.select(

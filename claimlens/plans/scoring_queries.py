@@ -226,8 +226,11 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved models' eight features for every open claim, shares counted over the claims table."""
-    return fixed_features_of(tables.open_claims(spark, data_dir), stats_from=tables.claims(spark, data_dir))
+    """The saved models' eight features for every open claim, shares counted over the claims table.
+
+    Open claims are stored once each (claim_id is their key), so no de-duplication is planned.
+    """
+    return fixed_features_of(tables.open_claims(spark, data_dir), stats_from=tables.claims(spark, data_dir), copies=False)
 
 
 # Column names of the outcome report, as the appeal team reads it.
@@ -252,24 +255,15 @@ def open_claims_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The margins are rebuilt from the attributions (base plus the feature
     values add up to each class margin), so probabilities, prediction and
-    top feature come from one aggregation keyed by claim, without joining
-    the scores back to the attributions.
+    top feature come out of one pass over the claims, one row per claim,
+    with no shuffle of the attributions.
     """
     trees = tree_ensemble.load_ensemble(tables.tree_models(spark, data_dir), TREE_MODEL_ID)
-    long = tree_ensemble.explain(open_claim_features(spark, data_dir), trees, FIXED_FEATURES, classes=3)
-    per_class = []
-    for k in range(3):
-        mine = F.col("class_index") == k
-        per_class += [
-            (F.max(F.when(mine, F.col("base_value"))) + F.sum(F.when(mine, F.col("shap_value")))).alias(f"margin_{k}"),
-            # Largest value first; equal values go to the feature name that sorts last.
-            F.max_by(F.when(mine, F.col("feature")), F.when(mine, F.struct("shap_value", "feature"))).alias(f"top_{k}"),
-            F.max(F.when(mine, F.col("shap_value"))).alias(f"top_value_{k}"),
-        ]
-    margins = long.groupBy("claim_id").agg(*per_class)
+    margins = tree_ensemble.explain_top(open_claim_features(spark, data_dir), trees, FIXED_FEATURES, classes=3)
     probs = tree_ensemble.softmax([F.col(f"margin_{k}") for k in range(3)])
     scored = margins.select("*", *[p.alias(n) for p, n in zip(probs, PROBABILITY_NAMES)])
     scored = scored.withColumn("prediction", tree_ensemble.argmax([F.col(n) for n in PROBABILITY_NAMES]))
+
     def pick(prefix: str):
         return F.element_at(F.array(*[F.col(f"{prefix}_{k}") for k in range(3)]), F.col("prediction") + 1)
 
