@@ -9,7 +9,11 @@ exactly its own folders, so nothing is lost and nothing is applied twice.
 
 The current claims table is the stored claims with the latest winner of
 every claim applied (see :mod:`claimlens.streaming.ingest`); because "latest
-wins" is a maximum, a late record never overwrites a newer version.
+wins" is a maximum, a late record never overwrites a newer version. For the
+same reason the winners log can be compacted: every ``compact_every``
+batches the latest winner per claim so far is written as one snapshot under
+``compacted/batch_id=<n>``, and readers take the newest snapshot plus the
+batches after it instead of the whole log.
 
 Denial counts per reason-code category are kept incrementally: for every
 claim a batch touches, the contribution of its previous version (from the
@@ -31,6 +35,9 @@ from claimlens.operators.rows import one_per_claim
 from claimlens.sources.tables import INTAKE_SCHEMA, conform
 from claimlens.streaming import ingest
 
+# Batches between compacted snapshots of the winners log.
+COMPACT_EVERY = 50
+
 
 def _batch_folders(spark: SparkSession, path: str) -> list[int]:
     """Committed batch numbers present under ``path`` (folder names ``batch_id=<n>``)."""
@@ -55,7 +62,34 @@ def _read_log(spark: SparkSession, path: str, before: int | None = None) -> Data
 
 
 def winners_log(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    return _read_log(spark, f"{state_dir}/winners", before)
+    """Winner rows of every committed batch before ``before`` (all batches when None).
+
+    Reads the newest compacted snapshot older than ``before`` and only the
+    batch folders after it, so a long-running stream reads at most
+    ``compact_every`` folders plus one snapshot, however many batches it has run.
+    """
+    snapshots = [b for b in _batch_folders(spark, f"{state_dir}/compacted") if before is None or b < before]
+    if not snapshots:
+        return _read_log(spark, f"{state_dir}/winners", before)
+    last = snapshots[-1]
+    snapshot = spark.read.parquet(f"{state_dir}/compacted/batch_id={last}")
+    later = [b for b in _batch_folders(spark, f"{state_dir}/winners") if b > last and (before is None or b < before)]
+    if not later:
+        return snapshot
+    return snapshot.unionByName(spark.read.parquet(*[f"{state_dir}/winners/batch_id={b}" for b in later]))
+
+
+def compact(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Write the latest winner of every claim up to and including ``batch_id`` as one snapshot.
+
+    "Latest wins" is a maximum, so the snapshot merged with later batches
+    gives the same winners as the whole log. It is built from older
+    snapshots and folders only, so replaying the batch rewrites it alike.
+    """
+    log = winners_log(spark, state_dir, before=batch_id)
+    own = spark.read.parquet(f"{state_dir}/winners/batch_id={batch_id}")
+    rows = own if log is None else log.unionByName(own)
+    ingest.latest_per_claim(rows).write.mode("overwrite").parquet(f"{state_dir}/compacted/batch_id={batch_id}")
 
 
 def current_claims(spark: SparkSession, claims: DataFrame, state_dir: str) -> DataFrame:
@@ -109,8 +143,12 @@ def _counts_table(changes: DataFrame) -> DataFrame:
     return agg.where(F.col("claims") != 0)
 
 
-def process_batch(spark: SparkSession, claims: DataFrame, state_dir: str, batch: DataFrame, batch_id: int, keep_counts: bool) -> None:
-    """Validate one micro-batch and write its quarantine, winners and (optionally) counts."""
+def process_batch(
+    spark: SparkSession, claims: DataFrame, state_dir: str, batch: DataFrame, batch_id: int, keep_counts: bool,
+    compact_every: int | None = None,
+) -> None:
+    """Validate one micro-batch and write its quarantine, winners, (optionally) counts, and every
+    ``compact_every`` batches a compacted snapshot of the winners log."""
     checked = batch.withColumn("reason", ingest.failure_reason())
     folder = f"batch_id={batch_id}"
     checked.where(F.col("reason").isNotNull()).select("record_id", "claim_id", "batch_id", "reason").write.mode(
@@ -128,6 +166,8 @@ def process_batch(spark: SparkSession, claims: DataFrame, state_dir: str, batch:
         counts = _counts_table(before.select("carc_category", "claims", "denied").unionByName(changes))
         counts.write.mode("overwrite").parquet(f"{state_dir}/counts/{folder}")
     winners.write.mode("overwrite").parquet(winners_path)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, state_dir, batch_id)
 
 
 def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -149,6 +189,7 @@ def start(
     files_per_trigger: int = 1,
     keep_counts: bool = False,
     available_now: bool = True,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start streaming the intake folder into the claims state under ``state_dir``."""
     reader = spark.readStream.schema(INTAKE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
@@ -159,7 +200,7 @@ def start(
     stream = conform(stream, INTAKE_SCHEMA, "claim_intake")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, claims, state_dir, batch, batch_id, keep_counts)
+        process_batch(spark, claims, state_dir, batch, batch_id, keep_counts, compact_every)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

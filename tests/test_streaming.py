@@ -3,6 +3,8 @@
 import os
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from claimlens.plans import ingest_queries as iq
@@ -28,7 +30,8 @@ def test_stream_counts_match_duckdb(spark, data_root, tmp_path):
     )
 
 
-def test_restart_and_replay_over_many_files(spark, data_root, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_restart_and_replay_over_many_files(spark, data_root, tmp_path, compact_every):
     d = os.path.join(data_root, "odd")
     claims, intake = tables.claims(spark, d), tables.intake(spark, d)
     # Deliver the feed as one file per batch-id group, in batch order.
@@ -47,7 +50,9 @@ def test_restart_and_replay_over_many_files(spark, data_root, tmp_path):
 
     half = len(groups) // 2
     deliver(groups[:half])
-    claims_stream.start(spark, str(source), claims, state, ckpt, files_per_trigger=1, keep_counts=True).awaitTermination()
+    claims_stream.start(
+        spark, str(source), claims, state, ckpt, files_per_trigger=1, keep_counts=True, compact_every=compact_every
+    ).awaitTermination()
     deliver(groups[half:])
     # Forget the last commit: the next run must replay that batch without applying it twice.
     commits = sorted(int(x) for x in os.listdir(os.path.join(ckpt, "commits")) if x.isdigit())
@@ -55,7 +60,11 @@ def test_restart_and_replay_over_many_files(spark, data_root, tmp_path):
     crc = os.path.join(ckpt, "commits", f".{commits[-1]}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    claims_stream.start(spark, str(source), claims, state, ckpt, files_per_trigger=2, keep_counts=True).awaitTermination()
+    claims_stream.start(
+        spark, str(source), claims, state, ckpt, files_per_trigger=2, keep_counts=True, compact_every=compact_every
+    ).awaitTermination()
+    if compact_every:
+        assert os.listdir(os.path.join(state, "compacted"))
 
     expected = ingest.merge_intake(claims, intake)
     _same(claims_stream.current_claims(spark, claims, state), expected)
