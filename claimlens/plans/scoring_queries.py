@@ -237,11 +237,8 @@ def open_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_COLUMNS = ["Predicted Outcome", "Prob: Denied", "Prob: Document Request", "Prob: Paid"]
 
 
-def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every open claim: the saved tree model's predicted outcome by name and the three class
-    probabilities as text with three decimals, ready to hand to the appeal team."""
-    trees = tree_ensemble.load_ensemble(tables.tree_models(spark, data_dir), TREE_MODEL_ID)
-    scored = tree_ensemble.score(open_claim_features(spark, data_dir), trees, classes=3)
+def report_of(scored: DataFrame) -> DataFrame:
+    """``claim_id`` and the report columns from scored rows (``prediction``, ``p_0`` .. ``p_2``)."""
     return scored.select(
         "claim_id",
         decode_outcome("prediction").alias(REPORT_COLUMNS[0]),
@@ -249,6 +246,13 @@ def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every open claim: the saved tree model's predicted outcome by name and the three class
+    probabilities as text with three decimals, ready to hand to the appeal team."""
+    trees = tree_ensemble.load_ensemble(tables.tree_models(spark, data_dir), TREE_MODEL_ID)
+    return report_of(tree_ensemble.score(open_claim_features(spark, data_dir), trees, classes=3))
+
+
 def open_claims_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every open claim: the saved tree model's probabilities and prediction, and the feature
     that pushes the predicted class's margin up the most, with its Shapley value.
