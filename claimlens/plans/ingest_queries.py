@@ -119,3 +119,37 @@ SELECT batch_id, batch_date, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE received_at IS NULL)::BIGINT AS missing_received_at
 FROM l GROUP BY batch_id, batch_date
 """
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files holding some record more than once, to catch clearinghouses that send a file twice.
+
+    Per such file: the clearinghouse (the folder the file came in), records
+    delivered, distinct records, and the surplus copies. Records are first
+    counted per (file, record) and then per file, both partially aggregated,
+    so a file delivered many times is summed inside each task first.
+    """
+    per_record = tables.intake(spark, data_dir).groupBy("source_file", "record_id").agg(F.count(F.lit(1)).alias("copies"))
+    per_file = per_record.groupBy("source_file").agg(
+        F.sum("copies").alias("records_delivered"), F.count(F.lit(1)).alias("distinct_records")
+    )
+    # A file name without a folder has no clearinghouse (null), rather than failing the job.
+    folder = F.try_element_at(F.split("source_file", "/"), F.lit(-2))
+    return per_file.where(F.col("records_delivered") > F.col("distinct_records")).select(
+        "source_file",
+        folder.alias("clearinghouse"),
+        "records_delivered",
+        "distinct_records",
+        (F.col("records_delivered") - F.col("distinct_records")).alias("surplus_copies"),
+    )
+
+
+REDELIVERED_FILES_SQL = """
+WITH r AS (SELECT source_file, record_id, count(*)::BIGINT AS copies FROM claim_intake GROUP BY ALL),
+f AS (SELECT source_file, sum(copies)::BIGINT AS records_delivered, count(*)::BIGINT AS distinct_records FROM r GROUP BY 1)
+SELECT source_file,
+       CASE WHEN len(string_split(source_file, '/')) >= 2
+            THEN string_split(source_file, '/')[len(string_split(source_file, '/')) - 1] END AS clearinghouse,
+       records_delivered, distinct_records, records_delivered - distinct_records AS surplus_copies
+FROM f WHERE records_delivered > distinct_records
+"""

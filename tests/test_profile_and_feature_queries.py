@@ -33,6 +33,7 @@ CASES = [
     (pq.payer_denial_rates, pq.PAYER_DENIAL_RATES_SQL),
     (pq.payer_name_variants, pq.PAYER_NAME_VARIANTS_SQL),
     (iq.intake_batch_lateness, iq.INTAKE_BATCH_LATENESS_SQL),
+    (iq.redelivered_files, iq.REDELIVERED_FILES_SQL),
     (fq.model_columns, fq.MODEL_COLUMNS_SQL),
     (fq.fill_missing, fq.FILL_MISSING_SQL),
     (fq.carc_features, fq.CARC_FEATURES_SQL),
