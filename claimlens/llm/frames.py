@@ -43,3 +43,13 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
                 yield work(batch)
 
     return df.mapInArrow(each, schema)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for a broadcast join if it has ``rows`` narrow rows at most.
+
+    ``df`` is settled first, so it is computed once. A larger table is left to
+    Spark's shuffle joins.
+    """
+    df = settled(df, "join-side")
+    return F.broadcast(df) if df.count() <= rows else df
