@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.frames import read, settled
 from claimlens.llm.licences import scan_licences
 from claimlens.llm.line_quality import judged_documents
+from claimlens.llm.packing import pack_documents
 from claimlens.llm.secrets import BASE_RULES, findings_by_path, scan_unseen
 from claimlens.llm.set_join import similar_documents
+from claimlens.llm.token_planes import read_token_planes, write_token_planes
 from claimlens.llm.toxicity import toxicity_scores
+from claimlens.session import scratch_path
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+SEQUENCE = 4096
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +59,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences, a row per piece, with a checksum of its ids."""
+    pieces = pack_documents(read(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to a token file of byte planes and read back, with a checksum of each one's ids."""
+    path = scratch_path(spark, "token-planes")
+    write_token_planes(read(spark, data_dir, "documents"), path, tokenizer_file(BYTE_TOKENIZER), END_ID)
+    return read_token_planes(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: word shingles of three, similarity 0.9 or more."""
     return similar_documents(read(spark, data_dir, "documents"), size=3, percent=90)

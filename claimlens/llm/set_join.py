@@ -37,6 +37,7 @@ from claimlens.llm.words import mix, split_words, window_codes
 
 LIGHT = 1  # a segment with so many tokens or fewer is left out where that is possible
 BLOCK = 512  # sets of a much-shared segment that are compared at once with as many others
+PAIRED = 16  # sets of a segment that are still compared pair by pair
 
 
 @dataclass(frozen=True)
@@ -242,7 +243,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     placed = shared.join(label, "id", "left").select("code", "id", F.coalesce("component", "id").alias("component"))
     unsettled = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
     placed = settled(placed.join(unsettled.where("low < high").select("code", "sets"), "code"), "unsettled-segments")
-    few, many = placed.where(F.col("sets") <= BLOCK // 8), placed.where(F.col("sets") > BLOCK // 8)
+    few, many = placed.where(F.col("sets") <= PAIRED), placed.where(F.col("sets") > PAIRED)
     other = few.select("code", F.col("id").alias("b"), F.col("component").alias("other"))
     pairs = few.withColumnRenamed("id", "a").join(other, "code").where("component <> other and a < b").select("a", "b").distinct()
     links = links.unionByName(_linked(settled(pairs, "segment-pairs"), docs, size, percent))
