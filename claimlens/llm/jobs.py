@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.frames import read, settled
+from claimlens.llm.leaked_templates import leaked_items
 from claimlens.llm.licences import scan_licences
 from claimlens.llm.line_quality import judged_documents
 from claimlens.llm.packing import pack_documents
@@ -59,6 +60,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also with other numbers, units or names."""
+    return leaked_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences, a row per piece, with a checksum of its ids."""
     pieces = pack_documents(read(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID, SEQUENCE)

@@ -25,6 +25,7 @@ tokens of two bounded blocks and returns only links that join components.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ from claimlens.llm.components import connected_components
 from claimlens.llm.frames import map_batches, settled
 from claimlens.llm.words import mix, split_words, window_codes
 
-LIGHT = 1  # a segment with so many tokens or fewer is left out where that is possible
 BLOCK = 512  # sets of a much-shared segment that are compared at once with as many others
 PAIRED = 16  # sets of a segment that are still compared pair by pair
 
@@ -49,6 +49,7 @@ class Band:
     high: int
     segments: int
     reserved: int
+    light: int  # a segment with so many tokens or fewer is left out where that is possible
 
 
 class Bands:
@@ -67,7 +68,10 @@ class Bands:
         reach = low * 100 // self.percent  # a band reaches its own partners, so a set lies in two bands at most
         high = max(int(low * self.growth), reach)
         segments = self.differing(high + high * 100 // self.percent) + 1
-        self.bands.append(Band(len(self.bands), low, high, segments, 1 + segments // 64))
+        held = (100 + self.percent) / (2 * (100 - self.percent))  # tokens in a segment, on average
+        light = int(held > 8)
+        left_out = segments * exp(-held) * (1 + held * light)  # expected, as tokens fall into segments at random
+        self.bands.append(Band(len(self.bands), low, high, segments, min(segments, 1 + ceil(left_out + 3 * sqrt(left_out))), light))
 
     def of(self, size: int) -> list[Band]:
         """The band of a set's own size, and the one below if smaller partners lie there."""
@@ -90,13 +94,13 @@ def segment_codes(tokens: np.ndarray, band: Band) -> np.ndarray:
     whole = sums[bounds[1:]] - sums[bounds[:-1]]
     salt = mix(np.arange(m, dtype=np.uint64) + np.uint64((band.number + 1) << 32))
     spare = counts[: band.reserved]
-    if (counts <= LIGHT).sum() <= (spare > LIGHT).sum():
-        use = counts > LIGHT
+    if (counts <= band.light).sum() <= (spare > 1).sum():
+        use = counts > band.light
         use[: band.reserved] = spare > 0
     else:
         use = np.ones(m, dtype=bool)
     parts = [mix(whole[use] ^ salt[use])]
-    for j in np.flatnonzero(spare > LIGHT):
+    for j in np.flatnonzero(spare > 1):
         parts.append(mix((whole[j] - values[bounds[j] : bounds[j + 1]]) ^ salt[j]))
     return np.concatenate(parts)
 
