@@ -9,18 +9,22 @@ column's bytes, and only units that a worker has not met yet are given to the
 from __future__ import annotations
 
 import os
-import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from claimlens.llm.words import SPACE, text_bytes
 
-# Units kept by a worker before it starts anew; bounds its memory.
-KNOWN_UNITS = 1_500_000
+# Units that a worker keeps (the first it meets, so the common ones) and text bytes it works on at once.
+KNOWN_UNITS = 600_000
+SLICE_BYTES = 1 << 23
+ENCODED_AT_ONCE = 20_000
 
-# A word and the ASCII punctuation after it are split by every supported tokenizer.
-_WORD_AND_MARKS = re.compile(r"([\x20\x09-\x0D]?[^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
+_ASCII_WORD = np.zeros(256, bool)
+_ASCII_WORD[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[33:127] = ~_ASCII_WORD[33:127]
 
 _encoders: dict[str, TextEncoder] = {}
 
@@ -44,54 +48,65 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
-        self.ids, self.start, self.size = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.ids, self.start = np.zeros(1 << 16, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, units: list[str]) -> None:
-        split = [m.groups() if (m := _WORD_AND_MARKS.fullmatch(u)) else (u,) for u in units]
-        new = list({p for parts in split for p in parts if p not in self.parts})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = found.ids
-        ids = [self.parts[parts[0]] if len(parts) == 1 else self.parts[parts[0]] + self.parts[parts[1]] for parts in split]
-        size = np.array([len(x) for x in ids], np.int64)
-        end = int(self.start[-1] + size.sum())
-        if end > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros(max(end, len(self.ids)), np.uint32)])
-        self.ids[self.start[-1] : end] = np.fromiter((i for x in ids for i in x), np.uint32, count=int(size.sum()))
-        for unit in units:
-            self.known[unit] = len(self.known)
-        self.start = np.concatenate([self.start, self.start[-1] + np.cumsum(size)])
-        self.size = np.concatenate([self.size, size])
-
-    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by ``end_id``, and the offset of each text in them; null is empty."""
-        data, offsets = text_bytes(column)
-        n = len(offsets) - 1
-        cut = SPACE[data]
-        cut[1:] &= ~SPACE[data[:-1]]
+        for k in range(0, len(units), ENCODED_AT_ONCE):
+            some = units[k : k + ENCODED_AT_ONCE]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            end = self.start[-1] + np.cumsum([len(ids) for ids in found])
+            if end[-1] > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros(max(int(end[-1]), len(self.ids)), np.uint32)])
+            self.ids[self.start[-1] : end[-1]] = list(chain.from_iterable(found))
+            self.known.update(zip(some, range(len(self.start) - 1, len(self.start) - 1 + len(some))))
+            self.start = np.concatenate([self.start, end])
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where units begin: at white space after other text, and at ASCII marks after a letter or digit."""
+        space = SPACE[data]
+        cut = space.copy()
+        cut[1:] &= ~space[:-1]
+        cut[1:] |= _MARK[data[1:]] & _ASCII_WORD[data[:-1]]
         # White space beyond ASCII joins the white space after it, so no unit starts there.
         wide = np.flatnonzero(cut & np.append(False, data[:-1] >= 0x80)) if len(data) else np.zeros(0, np.int64)
         a, b, c = (data[np.maximum(wide - k, 0)] for k in (3, 2, 1))
         two, three = (b == 0xC2) & ((c == 0x85) | (c == 0xA0)), (a >= 0xE1) & (a <= 0xE3) & ((b == 0x9A) | (b == 0x80) | (b == 0x81))
         cut[wide[two | three]] = False
+        return cut
+
+    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by ``end_id``, and the offset of each text in them; null is empty."""
+        data, offsets = text_bytes(column)
+        ids, first, row = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)], 0
+        while row < len(offsets) - 1:
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
+            some, starts = self._encode(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], end_id)
+            ids.append(some)
+            first.append(starts[1:] + first[-1][-1])
+            row = end
+        return np.concatenate(ids), np.concatenate(first)
+
+    def _encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        n = len(offsets) - 1
+        cut = self._cuts(data)
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         begin = np.flatnonzero(cut)
         edges = np.append(begin, len(data)).astype(np.int64)
         units = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
         words = units.dictionary.to_pylist()
-        if len(self.known) > KNOWN_UNITS:
-            self.forget()
+        kept = len(self.known)
         if new := [w for w in words if w not in self.known]:
             self._learn(new)
         place = np.fromiter(map(self.known.__getitem__, words), np.int64, count=len(words))
         unit = place[units.indices.to_numpy()] if len(begin) else np.zeros(0, np.int64)
-        size = self.size[unit]
+        size = np.diff(self.start)[unit]
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.start[unit] - ends[:-1], size) + np.arange(ends[-1])]
+        if kept + len(new) > KNOWN_UNITS:
+            for word in new:
+                del self.known[word]
+            self.start = self.start[: kept + 1]
         first = ends[np.searchsorted(begin, offsets)] + np.arange(n + 1)
         out = np.full(len(ids) + n, end_id, np.uint32)
         inner = np.ones(len(out), bool)
