@@ -17,7 +17,7 @@ import pyarrow as pa
 from claimlens.llm.words import SPACE, text_bytes
 
 # Units that a worker keeps (the first it meets, so the common ones) and text bytes it works on at once.
-KNOWN_UNITS = 600_000
+KNOWN_UNITS = 900_000
 SLICE_BYTES = 1 << 23
 ENCODED_AT_ONCE = 20_000
 
@@ -96,9 +96,11 @@ class TextEncoder:
         units = pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
         words = units.dictionary.to_pylist()
         kept = len(self.known)
-        if new := [w for w in words if w not in self.known]:
+        place = list(map(self.known.get, words))
+        if new := [word for word, at in zip(words, place) if at is None]:
             self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, words), np.int64, count=len(words))
+            place = list(map(self.known.__getitem__, words))
+        place = np.array(place, np.int64)
         unit = place[units.indices.to_numpy()] if len(begin) else np.zeros(0, np.int64)
         size = np.diff(self.start)[unit]
         ends = np.concatenate([[0], np.cumsum(size)])
