@@ -24,7 +24,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     NaiveBayes,
     OneVsRest,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +34,7 @@ from pyspark.sql import types as T
 from claimlens.functions import ages
 from claimlens.functions.codes import present_number
 from claimlens.operators import boosting, splits
+from claimlens.operators.deep_forest import ForestShape, fit_forest, score_forest
 from claimlens.operators.rows import labelled_claims
 from claimlens.plans.boosting_queries import boosted_predictions
 from claimlens.sources import tables
@@ -188,19 +188,19 @@ def _boosted(train: DataFrame, test: DataFrame) -> DataFrame:
     ).join(test.select("claim_id", LABEL), "claim_id")
 
 
-def forest(trees: int = 100, depth: int = 30, min_split: int = 2, min_leaf: int = 1, subset: str = "sqrt") -> Callable:
-    """A forest factory with settings named as in the automatic defaults (no depth limit is depth 30)."""
-    return lambda: RandomForestClassifier(
-        labelCol="label", numTrees=trees, maxDepth=depth, minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
-        featureSubsetStrategy=subset, seed=SEED,
-    )
+def _forest(shape: ForestShape) -> Callable:
+    def run(train: DataFrame, test: DataFrame) -> DataFrame:
+        model = fit_forest(train, vector_to_array("features"), LABEL, shape, seed=SEED)
+        return score_forest(model, test, vector_to_array("features"), ["claim_id", LABEL])
+
+    return run
 
 
 def candidates() -> dict[str, Callable]:
     return {
         "logistic_regression": _mllib(lambda: LogisticRegression(labelCol="label", family="multinomial", maxIter=1000, regParam=0.0)),
-        "decision_tree": _mllib(lambda: DecisionTreeClassifier(labelCol="label", maxDepth=30, seed=SEED)),
-        "random_forest": _mllib(forest()),
+        "decision_tree": _mllib(lambda: DecisionTreeClassifier(labelCol="label", maxDepth=30, seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)),
+        "random_forest": _forest(ForestShape()),
         "naive_bayes": _mllib(lambda: NaiveBayes(labelCol="label", modelType="gaussian")),
         "linear_svm": _mllib(
             lambda: OneVsRest(classifier=LinearSVC(maxIter=1000, regParam=1e-4, tol=1e-3), labelCol="label", parallelism=3)
@@ -290,14 +290,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold metrics of the default forest with mean and sample deviation; then a refit on all train rows."""
     train = _train_rows(spark, data_dir)
-    folds = cross_validated(train, {"random_forest": _mllib(forest())}, with_auc=True)["random_forest"]
+    folds = cross_validated(train, {"random_forest": _forest(ForestShape())}, with_auc=True)["random_forest"]
     names = ["accuracy", "auc", "recall", "precision", "f1", "kappa", "mcc"]
     rows = [(str(i), *[f[n] for n in names]) for i, f in enumerate(folds)]
     arr = np.array([[f[n] if f[n] is not None else np.nan for n in names] for f in folds], dtype=float)
     rows.append(("Mean", *[float(v) for v in arr.mean(0)]))
     rows.append(("Std", *[float(v) for v in arr.std(0, ddof=1)]))
     prep, fills, _ = fit_preparation(train)
-    forest()().fit(prepare(prep, fills, train).withColumn("label", F.col(LABEL).cast("double")))
+    fit_forest(prepare(prep, fills, train), vector_to_array("features"), LABEL, ForestShape(), seed=SEED)
     schema = "fold string, " + ", ".join(f"{n} double" for n in names)
     return spark.createDataFrame(rows, schema)
 
@@ -305,7 +305,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_candidates(n: int = 10, seed: int = SEED) -> list[tuple[str, dict]]:
     """The untuned forest and ``n`` seeded random settings."""
     rng = random.Random(seed)
-    out = [("original", {"trees": 100, "depth": 30, "min_split": 2, "min_leaf": 1, "subset": "sqrt"})]
+    out = [("original", {"trees": 100, "depth": None, "min_split": 2, "min_leaf": 1, "subset": "sqrt"})]
     for i in range(n):
         out.append(
             (
@@ -324,7 +324,7 @@ def tuning_candidates(n: int = 10, seed: int = SEED) -> list[tuple[str, dict]]:
 
 def tune_results(train: DataFrame) -> list[tuple[str, dict, float]]:
     cands = tuning_candidates()
-    scores = cross_validated(train, {name: _mllib(forest(**p)) for name, p in cands})
+    scores = cross_validated(train, {name: _forest(ForestShape(**p)) for name, p in cands})
     return [(name, p, float(np.mean([f["accuracy"] for f in scores[name]]))) for name, p in cands]
 
 
@@ -354,15 +354,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _importance_table(spark: SparkSession, train: DataFrame, params: dict) -> DataFrame:
     prep, fills, feature_cols = fit_preparation(train)
-    prepared = prepare(prep, fills, train).withColumn("label", F.col(LABEL).cast("double"))
-    model = forest(**params)().fit(prepared)
+    prepared = prepare(prep, fills, train)
+    model = fit_forest(prepared, vector_to_array("features"), LABEL, ForestShape(**params), seed=SEED)
     attrs = prepared.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
     names = {}
     for group in attrs.values():
         for a in group:
             names[a["idx"]] = a.get("name", f"feature_{a['idx']}")
-    imp = model.featureImportances.toArray()
-    rows = sorted(((names.get(i, f"feature_{i}"), float(v)) for i, v in enumerate(imp)), key=lambda r: (-r[1], r[0]))
+    rows = sorted(((names.get(i, f"feature_{i}"), float(v)) for i, v in enumerate(model.importance)), key=lambda r: (-r[1], r[0]))
     return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(rows)], "feature string, importance double, rank int")
 
 
@@ -379,10 +378,11 @@ def learning_curves(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
         fit_rows = assigned.where((F.col("fold") != f) & (F.col("_u") < share))
         held = assigned.where(F.col("fold") == f)
         prep, fills, _ = fit_preparation(fit_rows)
-        fit_x = prepare(prep, fills, fit_rows).withColumn("label", F.col(LABEL).cast("double")).cache()
-        model = forest()().fit(fit_x)
-        tr = fold_metrics(model.transform(fit_x).select(LABEL, "prediction"))["accuracy"]
-        va = fold_metrics(model.transform(prepare(prep, fills, held)).select(LABEL, "prediction"))["accuracy"]
+        fit_x = prepare(prep, fills, fit_rows).cache()
+        vector = vector_to_array("features")
+        model = fit_forest(fit_x, vector, LABEL, ForestShape(), seed=SEED)
+        tr = fold_metrics(score_forest(model, fit_x, vector, [LABEL]))["accuracy"]
+        va = fold_metrics(score_forest(model, prepare(prep, fills, held), vector, [LABEL]))["accuracy"]
         n = fit_x.count()
         fit_x.unpersist()
         return share, n, tr, va
@@ -432,9 +432,10 @@ def baseline_workflow(spark: SparkSession, data_dir: str, claims_table: str | No
         params = dict(next(p for n, p, _ in results if n == _chosen(results)))
         _importance_table(spark, train, params).write.mode("overwrite").parquet(f"{reports_out}/feature_importance")
         prep, fills, _ = fit_preparation(train)
-        model = forest(**params)().fit(prepare(prep, fills, train).withColumn("label", F.col(LABEL).cast("double")))
-        scored = model.transform(prepare(prep, fills, test)).select(
-            LABEL, *[vector_to_array("probability")[k].alias(f"p{k}") for k in range(3)]
+        vector = vector_to_array("features")
+        model = fit_forest(prepare(prep, fills, train), vector, LABEL, ForestShape(**params), seed=SEED)
+        scored = score_forest(model, prepare(prep, fills, test), vector, [LABEL]).select(
+            LABEL, *[F.col("probability")[k].alias(f"p{k}") for k in range(3)]
         )
         roc_points(scored, LABEL, ["p0", "p1", "p2"]).write.mode("overwrite").parquet(f"{reports_out}/score_curves")
     return spark.createDataFrame(board, "model string, accuracy double, macro_f1 double, kappa double")

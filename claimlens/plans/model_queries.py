@@ -8,14 +8,16 @@ test claim can change a fitted model.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import smote, splits
+from claimlens.operators.deep_forest import ForestShape, fit_forest, score_forest
 from claimlens.operators.linear_fit import (
     fit_ordinal,
     fit_softmax,
@@ -110,23 +112,22 @@ def _explained_split(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _with_split(frame, assigned)
 
 
+def _explained_vector() -> Column:
+    return F.array(*[F.col(c).cast("double") for c in EXPLAINED_FEATURES])
+
+
 def random_forest_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """500 deep trees (depth 30, the deepest MLlib grows), 2 rows per leaf, sqrt features per split."""
+    """500 trees without a depth limit, 2 rows per leaf, sqrt features per split."""
     train, test = _explained_split(tables.claims(spark, data_dir))
-    model = _forest(500, 30, minInstancesPerNode=2, featureSubsetStrategy="sqrt").fit(
-        _assembled(train, EXPLAINED_FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
-    )
-    return predictions_of(model.transform(_assembled(test, EXPLAINED_FEATURES)))
+    forest = fit_forest(train, _explained_vector(), LABEL, ForestShape(trees=500, min_leaf=2), seed=SEED)
+    return score_forest(forest, test, _explained_vector(), ["claim_id"]).select("claim_id", "prediction", "probability")
 
 
 def random_forest_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forest whose rows are weighted so every class carries the same total weight."""
     train, test = _explained_split(tables.claims(spark, data_dir))
-    train = with_class_weights(train, LABEL, "weight")
-    model = _forest(100, 30, featureSubsetStrategy="sqrt", weightCol="weight").fit(
-        _assembled(train, EXPLAINED_FEATURES).withColumn(LABEL, F.col(LABEL).cast("double"))
-    )
-    return predictions_of(model.transform(_assembled(test, EXPLAINED_FEATURES)))
+    forest = fit_forest(train, _explained_vector(), LABEL, ForestShape(trees=100, balanced=True), seed=SEED)
+    return score_forest(forest, test, _explained_vector(), ["claim_id"]).select("claim_id", "prediction", "probability")
 
 
 # ---------------------------------------------------------------- linear and ordinal models
@@ -223,38 +224,33 @@ def forest_workflow(spark: SparkSession, data_dir: str, claims_table: str | None
 GRID = [(trees, depth, split) for trees in (200, 500) for depth in (10, 20, None) for split in (2, 5)]
 
 
-def grid_search(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
-    """Mean five-fold macro F1 of a class-balanced forest over the twelve grid settings; the best is refitted."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    from claimlens.operators import metrics
+def grid_search(spark: SparkSession, data_dir: str, nodes_out: str | None = None) -> DataFrame:
+    """Mean five-fold macro F1 of a class-balanced forest over the twelve grid settings; the best is refitted.
 
+    Limits on depth and split size only stop a tree earlier, and the smaller
+    forests are the first trees of the larger, so each fold grows 500 full
+    trees and scores all twelve settings from them. The refitted forest's trees
+    are written to ``nodes_out`` (a new folder under the checkpoint folder by default).
+    """
     claims = tables.claims(spark, data_dir)
     train, _ = _explained_split(claims)
     folds = splits.stratified_folds(labelled_claims(claims, []).select("claim_id", LABEL), LABEL, k=5, seed=SEED)
-    rows = _assembled(train.join(folds.select("claim_id", "fold"), "claim_id"), EXPLAINED_FEATURES).withColumn(
-        LABEL, F.col(LABEL).cast("double")
-    ).cache()
-
-    def forest_for(trees: int, depth: int | None, split: int) -> RandomForestClassifier:
-        # MLlib grows at most 30 levels and splits a node only when both children keep
-        # minInstancesPerNode rows: ceil(split / 2) is the closest match to a minimum split size.
-        return _forest(trees, depth or 30, minInstancesPerNode=max(1, -(-split // 2)), featureSubsetStrategy="sqrt",
-                       weightCol="weight")
-
-    def score(args) -> float:
-        (trees, depth, split), f = args
-        fit_rows = with_class_weights(rows.where(F.col("fold") != f), LABEL, "weight")
-        model = forest_for(trees, depth, split).fit(fit_rows)
-        scored = model.transform(rows.where(F.col("fold") == f))
-        return metrics.macro_f1(metrics.confusion_counts(scored, LABEL, "prediction")).first()[0]
-
-    jobs = [(g, f) for g in GRID for f in range(5)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(score, jobs))
-    means = [sum(scores[i * 5 : (i + 1) * 5]) / 5 for i in range(len(GRID))]
-    best = max(range(len(GRID)), key=lambda i: (means[i], -i))
-    forest_for(*GRID[best]).fit(with_class_weights(rows, LABEL, "weight"))
+    rows = train.join(folds.select("claim_id", "fold"), "claim_id").select("claim_id", LABEL, "fold", *EXPLAINED_FEATURES).cache()
+    shape = ForestShape(trees=max(t for t, _, _ in GRID), balanced=True)
+    scores = np.zeros((len(GRID), 5))
+    for fold in range(5):
+        forest = fit_forest(rows.where(F.col("fold") != fold), _explained_vector(), LABEL, shape, seed=SEED)
+        held = score_forest(forest, rows.where(F.col("fold") == fold), _explained_vector(), [LABEL], stops=GRID)
+        cells = np.zeros((len(GRID), 3, 3))
+        for r in held.groupBy("candidate", LABEL, "prediction").count().collect():
+            cells[r["candidate"], r[LABEL], r["prediction"]] = r["count"]
+        right = np.diagonal(cells, axis1=1, axis2=2)
+        scores[:, fold] = (2 * right / np.maximum(cells.sum(1) + cells.sum(2), 1)).mean(1)
+    means = scores.mean(1)
+    best = int(means.argmax())
+    trees, depth, split = GRID[best]
+    refitted = fit_forest(rows, _explained_vector(), LABEL, ForestShape(trees, depth, split, balanced=True), seed=SEED)
+    spark.createDataFrame([(i, t) for i, t in enumerate(refitted.trees)], "tree int, nodes binary").write.parquet(nodes_out or scratch_path(spark, "grid-forest"))
     rows.unpersist()
-    data = [(t, d, s, m, i == best) for i, ((t, d, s), m) in enumerate(zip(GRID, means))]
+    data = [(t, d, s, float(m), i == best) for i, ((t, d, s), m) in enumerate(zip(GRID, means))]
     return spark.createDataFrame(data, "trees int, max_depth int, min_split int, mean_macro_f1 double, best boolean")
