@@ -104,7 +104,7 @@ def _long_form_with(row_df: DataFrame, columns: Sequence[str], stats: Sequence[s
     return row_df.select(F.col(shared), F.explode(F.array(*structs)).alias("r")).select(shared, "r.*")
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def approx_column_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """``column_name, missing, distinct_values`` with HyperLogLog++ distinct counts.
 
     One pass estimates every column; a second, cheap pass counts exactly the

@@ -151,13 +151,14 @@ def approx_percentiles(
     """Approximate percentiles from a mergeable sketch: one pass, bounded memory.
 
     The returned value is an actual data value whose rank is within
-    ``relative_rank_error * n`` of ``p * n``.
+    ``relative_rank_error * n`` of ``p * n``. A group without values has
+    ``n`` 0 and null percentiles.
     """
     groups = list(groups)
     accuracy = int(math.ceil(1.0 / relative_rank_error))
-    x = df.select(*[F.col(g) for g in groups], present_number(value).alias("_v")).where(F.col("_v").isNotNull())
+    x = df.select(*[F.col(g) for g in groups], present_number(value).alias("_v"))
     agg = x.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("_v").alias("n"),
         F.percentile_approx("_v", [float(p) for p in probs], accuracy).alias("_q"),
     )
     return agg.select(

@@ -120,7 +120,8 @@ def tree_expression(tree: Tree, node_id: int = 0) -> Column:
     x = F.col(f"`{node.feature}`")
     left = tree_expression(tree, node.left)
     right = tree_expression(tree, node.right)
-    return F.when(x.isNull(), left if node.missing_left else right).when(x < F.lit(node.threshold), left).otherwise(right)
+    missing = x.isNull() | F.isnan(x.cast("double"))
+    return F.when(missing, left if node.missing_left else right).when(x < F.lit(node.threshold), left).otherwise(right)
 
 
 def _balanced_sum(terms: list[Column]) -> Column:

@@ -424,18 +424,18 @@ def baseline_workflow(spark: SparkSession, data_dir: str, claims_table: str | No
         )
     board.sort(key=lambda r: (-r[1], r[0]))
     if reports_out:
-        profiling.null_counts(claims).write.mode("overwrite").parquet(f"{reports_out}/nulls")
-        profiling.describe_numeric(claims, ["claim_id", "totalCharges"]).write.mode("overwrite").parquet(f"{reports_out}/summary")
-        profiling.schema_info(claims).write.mode("overwrite").parquet(f"{reports_out}/schema")
-        column_roles(claims).write.mode("overwrite").parquet(f"{reports_out}/distinct_counts")
+        profiling.null_counts(claims).write.parquet(f"{reports_out}/nulls")
+        profiling.describe_numeric(claims, ["claim_id", "totalCharges"]).write.parquet(f"{reports_out}/summary")
+        profiling.schema_info(claims).write.parquet(f"{reports_out}/schema")
+        column_roles(claims).write.parquet(f"{reports_out}/distinct_counts")
         results = tune_results(train)
         params = dict(next(p for n, p, _ in results if n == _chosen(results)))
-        _importance_table(spark, train, params).write.mode("overwrite").parquet(f"{reports_out}/feature_importance")
+        _importance_table(spark, train, params).write.parquet(f"{reports_out}/feature_importance")
         prep, fills, _ = fit_preparation(train)
         vector = vector_to_array("features")
         model = fit_forest(prepare(prep, fills, train), vector, LABEL, ForestShape(**params), seed=SEED)
         scored = score_forest(model, prepare(prep, fills, test), vector, [LABEL]).select(
             LABEL, *[F.col("probability")[k].alias(f"p{k}") for k in range(3)]
         )
-        roc_points(scored, LABEL, ["p0", "p1", "p2"]).write.mode("overwrite").parquet(f"{reports_out}/score_curves")
+        roc_points(scored, LABEL, ["p0", "p1", "p2"]).write.parquet(f"{reports_out}/score_curves")
     return spark.createDataFrame(board, "model string, accuracy double, macro_f1 double, kappa double")

@@ -286,7 +286,7 @@ def feature_transform_replay(spark: SparkSession, data_dir: str, model_path: str
     labelled = forest_inputs(labelled_claims(tables.claims(spark, data_dir), FOREST_RAW))
     fitted = forest_feature_pipeline().fit(labelled)
     path = model_path or scratch_path(spark, "forest-features")
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     reloaded = PipelineModel.load(path)
     opened = tables.open_claims(spark, data_dir).select("claim_id", *FOREST_RAW)
     scored = reloaded.transform(forest_inputs(one_per_claim(opened)))

@@ -94,7 +94,7 @@ def fit_forest_job(claims: DataFrame, model_path: str, assigned: DataFrame) -> D
         stages=forest_feature_pipeline().getStages()
         + [IndicesAsNumbers(), VectorAssembler(inputCols=FOREST_VECTOR, outputCol="features"), _forest(20, 5, maxBins=128)]
     )
-    pipeline.fit(train).write().overwrite().save(model_path)
+    pipeline.fit(train).write().save(model_path)
     reloaded = PipelineModel.load(model_path)
     return predictions_of(reloaded.transform(test))
 

@@ -14,6 +14,7 @@ from claimlens.functions.codes import OUTCOME_CLASSES, decode_outcome, encode_ou
 from claimlens.operators import metrics, tree_ensemble
 from claimlens.operators.linear_scoring import score_ordinal, score_softmax
 from claimlens.plans.frames import FIXED_FEATURES, FIXED_MODEL_FEATURES_SQL, fixed_features_of
+from claimlens.session import scratch_path
 from claimlens.sources import tables
 
 TREE_MODEL_ID = "appeal_gbt_v1"
@@ -217,12 +218,19 @@ FROM c JOIN tot USING (k)
 """
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact tree Shapley attributions of every claim's three class margins to the eight features."""
+def explain_predictions(spark: SparkSession, data_dir: str, attributions_out: str | None = None) -> DataFrame:
+    """Exact tree Shapley attributions of every claim's three class margins to the eight features.
+
+    They are written as a long table to ``attributions_out`` (by default a new
+    folder under the checkpoint folder) and read from there.
+    """
     claims = tables.claims(spark, data_dir)
     features = fixed_features_of(claims)
     trees = tree_ensemble.load_ensemble(tables.tree_models(spark, data_dir), TREE_MODEL_ID)
-    return tree_ensemble.explain(features, trees, FIXED_FEATURES, classes=3)
+    path = attributions_out or scratch_path(spark, "attributions")
+    explained = tree_ensemble.explain(features, trees, FIXED_FEATURES, classes=3)
+    explained.write.parquet(path)
+    return spark.read.schema(explained.schema).parquet(path)
 
 
 def open_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
