@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.frames import map_batches, settled
+from claimlens.llm.frames import broadcast_if_small, map_batches, settled
 from claimlens.llm.words import mix, split_words, window_codes
 
 BLOCK = 512  # sets of a much-shared segment that are compared at once with as many others
@@ -158,9 +158,11 @@ def _token_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` whose full shingle sets reach the threshold."""
     sets = settled(_token_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), size), "sets")
-    left, right = (sets.select(F.col("id").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
     shared, total = F.size(F.array_intersect("tokens_a", "tokens_b")), F.size("tokens_a") + F.size("tokens_b")
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), total.alias("total"))
+    heads = sets.join(broadcast_if_small(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+    members = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b")).join(broadcast_if_small(pairs), "b")
+    compared = members.join(heads.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a")), "a")
+    compared = compared.select("a", "b", shared.alias("shared"), total.alias("total"))
     return compared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
@@ -234,10 +236,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     copies = settled(copies, "equal-sets")
     members = settled(indexed.drop("index").join(copies, same, "left").select("id", "size", F.coalesce("first", "id").alias("first")), "members")
     repeats = members.where("first < id").select("id")
-    entries = indexed.join(repeats, "id", "left_anti").select("id", F.explode("index").alias("code"))
-
+    # Dealt once by code: the grouping and the join below both read this one shuffle.
+    entries = indexed.join(broadcast_if_small(repeats), "id", "left_anti").select("id", F.explode("index").alias("code")).repartition("code")
     heads = entries.groupBy("code").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    shared = settled(entries.join(settled(heads.select("code", "head"), "segment-heads"), "code"), "shared-segments")
+    shared = settled(entries.join(heads.select("code", "head"), "code"), "shared-segments")
 
     nearest = shared.where("head < id").groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a")).select("a", "b")
     links = settled(_linked(settled(nearest, "nearest-heads"), docs, size, percent), "head-links")
