@@ -166,20 +166,22 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     return compared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def joining_links(ids: np.ndarray, component: np.ndarray, tokens: pa.Array, percent: int) -> list[tuple[int, int]]:
+def joining_links(ids: np.ndarray, component: np.ndarray, sizes: np.ndarray, changes: pa.Array, percent: int) -> list[tuple[int, int]]:
     """Links between components of a bounded group of sets, just enough to join what belongs together.
 
-    ``tokens`` holds each set's distinct token hashes. Common tokens are counted
-    by products of 0/1 matrices, a bounded number of tokens at a time.
+    ``changes`` holds the tokens in which each set differs from one reference
+    set, the same for all. Two sets differ in the changes that only one of them
+    has; shared changes are counted by products of 0/1 matrices, a bounded
+    number of tokens at a time.
     """
     n = len(ids)
-    sizes = np.diff(tokens.offsets.to_numpy())
-    row = np.repeat(np.arange(n), sizes)
-    _, token, seen = np.unique(tokens.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    changed = np.diff(changes.offsets.to_numpy())
+    row = np.repeat(np.arange(n), changed)
+    _, token, seen = np.unique(changes.flatten().to_numpy(), return_inverse=True, return_counts=True)
     place = np.cumsum(seen > 1) - 1
     keep = seen[token] > 1
     row, token = row[keep], place[token[keep]]
-    common = np.zeros((n, n), np.float32)
+    shared = np.zeros((n, n), np.float32)
     order = np.argsort(token, kind="stable")
     row, token = row[order], token[order]
     width = 4096
@@ -187,8 +189,10 @@ def joining_links(ids: np.ndarray, component: np.ndarray, tokens: pa.Array, perc
         i, j = np.searchsorted(token, [a, a + width])
         part = np.zeros((n, width), np.float32)
         part[row[i:j], token[i:j] - a] = 1
-        common += part @ part.T
-    near = common.astype(np.float64) * (100 + percent) >= (sizes[:, None] + sizes[None, :]) * percent
+        shared += part @ part.T
+    total = sizes[:, None] + sizes[None, :]
+    differing = changed[:, None] + changed[None, :] - 2 * shared.astype(np.int64)
+    near = (total - differing) * (100 + percent) >= 2 * total * percent
     label, found = np.unique(component, return_inverse=True)[1], []
     for x in range(n):
         for y in np.flatnonzero(near[x]):
@@ -201,22 +205,30 @@ def joining_links(ids: np.ndarray, component: np.ndarray, tokens: pa.Array, perc
 def _linked_in_blocks(placed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between components under segments that many sets share.
 
-    The sets of a segment (``code``, ``id``, ``component``, ``sets``) are dealt
-    into blocks, and every two blocks of a segment meet in one task.
+    The sets of a segment (``code``, ``head``, ``id``, ``component``, ``sets``)
+    are dealt into blocks, and every two blocks of a segment meet in one task.
+    Sets travel as their differences from the segment's head, which are few.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
-        found = joining_links(ids, component, table["tokens"].combine_chunks(), percent) if table.num_rows > 1 else []
+        found: list[tuple[int, int]] = []
+        if table.num_rows > 1:
+            ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "size"))
+            found = joining_links(ids, component, sizes.astype(np.int64), table["changes"].combine_chunks(), percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
+    against = settled(placed.select("id", "head").distinct(), "block-heads")
+    sets = settled(_token_sets(docs, against.select(F.explode(F.array("id", "head")).alias("id")), size), "block-sets")
+    heads = sets.join(broadcast_if_small(against.select(F.col("head").alias("id")).distinct()), "id", "left_semi")
+    both = sets.join(broadcast_if_small(against), "id").join(heads.select(F.col("id").alias("head"), F.col("tokens").alias("other")), "head")
+    changes = F.concat(F.array_except("tokens", "other"), F.array_except("other", "tokens"))
+    changed = settled(both.select("id", "head", F.size("tokens").alias("size"), changes.alias("changes")), "block-changes")
+
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = placed.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("code", "id", "component", F.least("own", "met").alias("x"), F.greatest("own", "met").alias("y"))
-    rows = dealt.join(settled(_token_sets(docs, placed.select("id"), size), "block-sets"), "id")
-    return rows.groupBy("code", "x", "y").applyInArrow(compare, "a long, b long")
+    dealt = dealt.select("code", "head", "id", "component", F.least("own", "met").alias("x"), F.greatest("own", "met").alias("y"))
+    return dealt.join(changed, ["id", "head"]).groupBy("code", "x", "y").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
@@ -246,7 +258,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     component = connected_components(links)
 
     label = component.select(F.col("node").alias("id"), "component")
-    placed = shared.join(label, "id", "left").select("code", "id", F.coalesce("component", "id").alias("component"))
+    placed = shared.join(label, "id", "left").select("code", "head", "id", F.coalesce("component", "id").alias("component"))
     unsettled = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
     placed = settled(placed.join(unsettled.where("low < high").select("code", "sets"), "code"), "unsettled-segments")
     few, many = placed.where(F.col("sets") <= PAIRED), placed.where(F.col("sets") > PAIRED)
