@@ -207,7 +207,8 @@ def _linked_in_blocks(placed: DataFrame, docs: DataFrame, size: int, percent: in
 
     The sets of a segment (``code``, ``head``, ``id``, ``component``, ``sets``)
     are dealt into blocks, and every two blocks of a segment meet in one task.
-    Sets travel as their differences from the segment's head, which are few.
+    Sets travel as their differences from ``head``, a similar set that is the
+    same for all sets of a segment.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -254,7 +255,8 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shared = settled(entries.join(heads.select("code", "head"), "code"), "shared-segments")
 
     nearest = shared.where("head < id").groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a")).select("a", "b")
-    links = settled(_linked(settled(nearest, "nearest-heads"), docs, size, percent), "head-links")
+    nearest = settled(nearest, "nearest-heads")
+    links = settled(_linked(nearest, docs, size, percent), "head-links")
     component = connected_components(links)
 
     label = component.select(F.col("node").alias("id"), "component")
@@ -265,6 +267,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     other = few.select("code", F.col("id").alias("b"), F.col("component").alias("other"))
     pairs = few.withColumnRenamed("id", "a").join(other, "code").where("component <> other and a < b").select("a", "b").distinct()
     links = links.unionByName(_linked(settled(pairs, "segment-pairs"), docs, size, percent))
+    # The heads of a group's segments mostly have one nearest head in common: one reference for the whole group.
+    nearest = broadcast_if_small(nearest.select(F.col("b").alias("head"), F.col("a").alias("nearer")))
+    many = many.join(nearest, "head", "left").withColumn("head", F.coalesce("nearer", "head")).drop("nearer")
     component = connected_components(links.unionByName(_linked_in_blocks(many, docs, size, percent)))
 
     label = component.select(F.col("node").alias("first"), "component")
