@@ -12,14 +12,16 @@ threshold. Candidates come from a partition of the token universe:
   one differing token: a few reserved segments of every band are also indexed
   under the hashes that remain when one token is deleted. The tolerances still
   add up to ``d + 1``, so no link is lost.
-* Candidates are then compared by their full sets.
+* Candidates are first compared by short parity bits, which never rule out a
+  link, and those that remain by their full sets.
 
 Equal sets are joined first and take part once. Sets that share a segment are
 not compared all with all: each is compared with the first set of its segment,
 linked sets become one component, and only sets that still lie in different
 components are compared further: pair by pair under segments that few sets
-share, and block by block under the others, where each task counts the common
-tokens of two bounded blocks and returns only links that join components.
+share, and block by block under the others. There, every set first meets its
+closest possible partner only, and what lies apart after that is compared in
+full.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from math import ceil, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +39,9 @@ from claimlens.llm.components import connected_components
 from claimlens.llm.frames import broadcast_if_small, map_batches, settled
 from claimlens.llm.words import mix, split_words, window_codes
 
-BLOCK = 512  # sets of a much-shared segment that are compared at once with as many others
+BLOCK = 1024  # sets of a much-shared segment that are compared at once with as many others
 PAIRED = 16  # sets of a segment that are still compared pair by pair
+MIN_BUCKETS = 512  # of the parity bits of a small set
 
 
 @dataclass(frozen=True)
@@ -122,6 +126,28 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
+def parity_bits(tokens: np.ndarray) -> bytes:
+    """One bit per bucket of token hashes: whether the set has an odd number of tokens there.
+
+    A token that only one of two sets has changes one bit, so two sets differ
+    in at least as many tokens as their bits do. There are twice as many
+    buckets as tokens or more, always a power of two; see :func:`folded`.
+    """
+    buckets = max(MIN_BUCKETS, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Parity bits (a row of bytes per set) as they would be with only ``width`` bytes of buckets."""
+    return np.bitwise_xor.reduce(bits.reshape(len(bits), -1, width), axis=1)
+
+
+def _byte_rows(column: pa.Array, width: int) -> np.ndarray:
+    """Values of a binary column, all of ``width`` bytes, as a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(values) + 1, np.int32)
     np.cumsum([len(v) for v in values], out=offsets[1:])
@@ -139,11 +165,36 @@ def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
         index = [np.concatenate([none, *(segment_codes(s, b) for b in bands.of(len(s)))]) if len(s) else none for s in sets]
         whole = np.array(whole, dtype=np.uint64).view(np.int64)
         return pa.record_batch(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]), _lists(index)],
-            names=["id", "size", "set_a", "set_b", "index"],
+            [
+                batch.column(0),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(whole[:, 0]),
+                pa.array(whole[:, 1]),
+                pa.array([parity_bits(s) for s in sets], pa.binary()),
+                _lists(index),
+            ],
+            names=["id", "size", "set_a", "set_b", "bits", "index"],
         )
 
-    return map_batches(docs, work, "id long, size long, set_a long, set_b long, index array<long>")
+    return map_batches(docs, work, "id long, size long, set_a long, set_b long, bits binary, index array<long>")
+
+
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` whose parity bits (``id``, ``size``, ``bits``) leave a link possible."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        total = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+        wide = np.stack([pc.binary_length(batch[c]).to_numpy() for c in ("bits_a", "bits_b")], axis=1)
+        differing = np.zeros(len(total), np.int64)
+        for widths in np.unique(wide, axis=0):
+            rows = np.flatnonzero((wide == widths).all(axis=1))
+            x, y = (folded(_byte_rows(batch[c].take(pa.array(rows)), int(w)), int(widths.min())) for c, w in zip(("bits_a", "bits_b"), widths))
+            differing[rows] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        possible = (total - differing) * (100 + percent) >= 2 * total * percent
+        return batch.select(["a", "b"]).filter(pa.array(possible))
+
+    side = lambda name: sketches.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
+    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), work, "a long, b long")
 
 
 def _token_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -166,70 +217,64 @@ def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataF
     return compared.where(F.col("shared") * 100 >= (F.col("total") - F.col("shared")) * percent).select("a", "b")
 
 
-def joining_links(ids: np.ndarray, component: np.ndarray, sizes: np.ndarray, changes: pa.Array, percent: int) -> list[tuple[int, int]]:
-    """Links between components of a bounded group of sets, just enough to join what belongs together.
+def possible_links(ids: np.ndarray, component: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int, closest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets in different components whose parity bits leave a link possible.
 
-    ``changes`` holds the tokens in which each set differs from one reference
-    set, the same for all. Two sets differ in the changes that only one of them
-    has; shared changes are counted by products of 0/1 matrices, a bounded
-    number of tokens at a time.
+    With ``closest``, only the nearest such partner of every set. Differing
+    bits of all pairs come from products of 0/1 matrices.
     """
-    n = len(ids)
-    changed = np.diff(changes.offsets.to_numpy())
-    row = np.repeat(np.arange(n), changed)
-    _, token, seen = np.unique(changes.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    place = np.cumsum(seen > 1) - 1
-    keep = seen[token] > 1
-    row, token = row[keep], place[token[keep]]
-    shared = np.zeros((n, n), np.float32)
-    order = np.argsort(token, kind="stable")
-    row, token = row[order], token[order]
-    width = 4096
-    for a in range(0, int(token[-1]) + 1 if len(token) else 0, width):
-        i, j = np.searchsorted(token, [a, a + width])
-        part = np.zeros((n, width), np.float32)
-        part[row[i:j], token[i:j] - a] = 1
-        shared += part @ part.T
+    if component.min() == component.max():
+        return ids[:0], ids[:0]
+    width = min(map(len, bits))
+    rows = np.stack([folded(np.frombuffer(b, np.uint8)[None], width)[0] for b in bits])
+    both = np.zeros((len(ids), len(ids)), np.float32)
+    for a in range(0, width, 512):
+        part = np.unpackbits(rows[:, a : a + 512], axis=1).astype(np.float32)
+        both += part @ part.T
+    odd = both.diagonal()
+    differing = odd[:, None] + odd[None, :] - 2 * both
     total = sizes[:, None] + sizes[None, :]
-    differing = changed[:, None] + changed[None, :] - 2 * shared.astype(np.int64)
-    near = (total - differing) * (100 + percent) >= 2 * total * percent
-    label, found = np.unique(component, return_inverse=True)[1], []
-    for x in range(n):
-        for y in np.flatnonzero(near[x]):
-            if label[x] != label[y]:
-                found.append((int(min(ids[x], ids[y])), int(max(ids[x], ids[y]))))
-                label[label == label[y]] = label[x]
-    return found
-
-
-def _linked_in_blocks(placed: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between components under segments that many sets share.
-
-    The sets of a segment (``code``, ``head``, ``id``, ``component``, ``sets``)
-    are dealt into blocks, and every two blocks of a segment meet in one task.
-    Sets travel as their differences from ``head``, a similar set that is the
-    same for all sets of a segment.
+    possible = ((total - differing) * (100 + percent) >= 2 * total * percent) & (component[:, None] != component[None, :])
+    if closest:
+        x = np.flatnonzero(possible.any(axis=1))
+        y = np.where(possible[x], differing[x] / total[x], np.inf).argmin(axis=1)
+    else:
+        x, y = np.nonzero(np.triu(possible))
+    return np.minimum(ids[x], ids[y]), np.maximum(ids[x], ids[y])
+
+
+def _possible_in_blocks(placed: DataFrame, sketches: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """:func:`possible_links` under segments that many sets share (``code``, ``id``, ``component``, ``sets``).
+
+    The sets of a segment are dealt into blocks, and every two blocks of a
+    segment meet in one task.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        found: list[tuple[int, int]] = []
-        if table.num_rows > 1:
-            ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "size"))
-            found = joining_links(ids, component, sizes.astype(np.int64), table["changes"].combine_chunks(), percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    against = settled(placed.select("id", "head").distinct(), "block-heads")
-    sets = settled(_token_sets(docs, against.select(F.explode(F.array("id", "head")).alias("id")), size), "block-sets")
-    heads = sets.join(broadcast_if_small(against.select(F.col("head").alias("id")).distinct()), "id", "left_semi")
-    both = sets.join(broadcast_if_small(against), "id").join(heads.select(F.col("id").alias("head"), F.col("tokens").alias("other")), "head")
-    changes = F.concat(F.array_except("tokens", "other"), F.array_except("other", "tokens"))
-    changed = settled(both.select("id", "head", F.size("tokens").alias("size"), changes.alias("changes")), "block-changes")
+        ids, component, sizes = (table[c].to_numpy() for c in ("id", "component", "size"))
+        a, b = possible_links(ids, component, sizes, table["bits"].to_pylist(), percent, closest)
+        return pa.table({"a": a, "b": b})
 
     blocks = F.ceil(F.col("sets") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = placed.withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    dealt = dealt.select("code", "head", "id", "component", F.least("own", "met").alias("x"), F.greatest("own", "met").alias("y"))
-    return dealt.join(changed, ["id", "head"]).groupBy("code", "x", "y").applyInArrow(compare, "a long, b long")
+    dealt = dealt.select("code", "id", "component", F.least("own", "met").alias("x"), F.greatest("own", "met").alias("y"))
+    found = dealt.join(sketches.select("id", "size", "bits"), "id").groupBy("code", "x", "y").applyInArrow(compare, "a long, b long")
+    return found.distinct()
+
+
+def _unsettled(shared: DataFrame, component: DataFrame) -> DataFrame:
+    """Sets under segments (``code``, ``id``) that still hold several components, with the number of ``sets`` there.
+
+    Of segments with the same sets, one stays.
+    """
+    label = component.select(F.col("node").alias("id"), "component")
+    placed = shared.select("code", "id").join(label, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    held = placed.groupBy("code").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"), F.bit_xor(F.xxhash64("id")).alias("members")
+    )
+    held = held.where("low < high").groupBy("sets", "members").agg(F.min("code").alias("code"))
+    return settled(placed.join(held.select("code", "sets"), "code"), "unsettled-segments")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 3, percent: int = 90) -> DataFrame:
@@ -255,22 +300,21 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shared = settled(entries.join(heads.select("code", "head"), "code"), "shared-segments")
 
     nearest = shared.where("head < id").groupBy(F.col("id").alias("b")).agg(F.min("head").alias("a")).select("a", "b")
-    nearest = settled(nearest, "nearest-heads")
-    links = settled(_linked(nearest, docs, size, percent), "head-links")
+    links = settled(_linked(settled(_near(nearest, indexed, percent), "near-heads"), docs, size, percent), "head-links")
     component = connected_components(links)
 
-    label = component.select(F.col("node").alias("id"), "component")
-    placed = shared.join(label, "id", "left").select("code", "head", "id", F.coalesce("component", "id").alias("component"))
-    unsettled = placed.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
-    placed = settled(placed.join(unsettled.where("low < high").select("code", "sets"), "code"), "unsettled-segments")
+    placed = _unsettled(shared, component)
     few, many = placed.where(F.col("sets") <= PAIRED), placed.where(F.col("sets") > PAIRED)
     other = few.select("code", F.col("id").alias("b"), F.col("component").alias("other"))
     pairs = few.withColumnRenamed("id", "a").join(other, "code").where("component <> other and a < b").select("a", "b").distinct()
-    links = links.unionByName(_linked(settled(pairs, "segment-pairs"), docs, size, percent))
-    # The heads of a group's segments mostly have one nearest head in common: one reference for the whole group.
-    nearest = broadcast_if_small(nearest.select(F.col("b").alias("head"), F.col("a").alias("nearer")))
-    many = many.join(nearest, "head", "left").withColumn("head", F.coalesce("nearer", "head")).drop("nearer")
-    component = connected_components(links.unionByName(_linked_in_blocks(many, docs, size, percent)))
+    near = _near(pairs, indexed, percent).unionByName(_possible_in_blocks(many, indexed, percent, closest=True)).distinct()
+    links = settled(links.unionByName(_linked(settled(near, "segment-pairs"), docs, size, percent)), "segment-links")
+    component = connected_components(links)
+
+    # Large groups have grown together by now; what may still join two components is listed in full.
+    many = _unsettled(placed.where(F.col("sets") > PAIRED), component)
+    rest = settled(_possible_in_blocks(many, indexed, percent, closest=False), "remaining-pairs")
+    component = connected_components(links.unionByName(_linked(rest, docs, size, percent)))
 
     label = component.select(F.col("node").alias("first"), "component")
     return members.join(label, "first", "left").select(

@@ -47,6 +47,18 @@ def test_similar_documents_match_all_pairs(spark, near_copies, size, percent, mo
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(near_copies, size, percent)
 
 
+def test_parity_bits_never_claim_more_differences_than_there_are():
+    random = np.random.default_rng(5)
+    for own, common, other in [(0, 40, 0), (3, 700, 9), (300, 300, 2000), (1, 0, 1), (5000, 20000, 10)]:
+        a, shared, b = (random.integers(0, 1 << 63, n).astype(np.uint64) for n in (own, common, other))
+        rows = [np.frombuffer(set_join.parity_bits(np.concatenate([x, shared])), np.uint8)[None] for x in (a, b)]
+        width = min(row.shape[1] for row in rows)
+        bits = np.bitwise_count(set_join.folded(rows[0], width) ^ set_join.folded(rows[1], width)).sum()
+        assert bits <= own + other
+        assert bits > 0 or own + other == 0 or own + other == 2
+
+
+
 def test_line_quality_figures(spark):
     rng, words = random.Random(1), vocabulary(1, 60)
     texts = ODD + ["\n".join(" ".join(rng.choices(words, k=9)) for _ in range(12)) for _ in range(6)] + ["a b c #\na b c #\n\n" * 9]
