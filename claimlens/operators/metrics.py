@@ -4,23 +4,21 @@ Everything starts from the confusion counts (one aggregate over the scored
 rows); precision, recall, F1, kappa and the averages are then derived from a
 K x K table, so no per-row data reaches the driver.
 
-ROC points need running totals over distinct scores. A window over one
-class's scores would put a whole class in one task, so scores are first cut
-into fixed-width buckets: bucket totals (a small table) give each bucket's
-offset, and only the scores inside one bucket are ordered together.
+Curves need running totals over distinct scores, which
+:func:`claimlens.operators.running.running_sums` takes without ordering a whole
+class in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.codes import OUTCOME_CLASSES
 from claimlens.operators.lookup import attach
-
-SCORE_BUCKETS = 4096
+from claimlens.operators.running import running_sums
 
 
 def _grid(spark, classes: int) -> DataFrame:
@@ -118,51 +116,32 @@ def cohen_kappa(confusion: DataFrame) -> DataFrame:
     )
 
 
-def roc_points(scored: DataFrame, label: str, prob_cols: Sequence[str], buckets: int = SCORE_BUCKETS) -> DataFrame:
+def _by_class(scored: DataFrame, label: str, scores: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
+    """A row per scored row and class: ``class_index``, ``score`` and ``positive`` (1 if the row is of the class)."""
+    long = scored.select(F.col(label).cast("int").alias("_y"), *keep, F.posexplode(F.array(*scores)).alias("class_index", "score"))
+    return long.select(F.col("class_index").cast("int"), "score", *keep, (F.col("_y") == F.col("class_index")).cast("int").alias("positive"))
+
+
+def roc_points(scored: DataFrame, label: str, scores: Sequence[str | Column]) -> DataFrame:
     """One-vs-rest ROC points: ``class_index, threshold, tp, fp, tpr, fpr``.
 
-    For class k and every distinct probability t of class k, tp and fp count
+    For class k and every distinct score t of class k, tp and fp count
     positives and negatives scoring at least t.
     """
-    long = scored.select(
-        F.col(label).cast("int").alias("_y"),
-        F.posexplode(F.array(*[F.col(c).cast("double") for c in prob_cols])).alias("class_index", "threshold"),
-    )
-    long = long.select(
-        F.col("class_index").cast("int"),
-        "threshold",
-        (F.col("_y") == F.col("class_index")).cast("int").alias("_pos"),
-    )
-    per_t = long.groupBy("class_index", "threshold").agg(
-        F.sum("_pos").alias("pos"), F.sum(F.lit(1) - F.col("_pos")).alias("neg")
+    scores = [F.col(s) if isinstance(s, str) else s for s in scores]
+    per_t = _by_class(scored, label, scores).groupBy("class_index", F.col("score").alias("threshold")).agg(
+        F.sum("positive").alias("pos"), F.sum(1 - F.col("positive")).alias("neg")
     )
-    per_t = per_t.withColumn(
-        "_b", F.least(F.greatest(F.floor(F.col("threshold") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    )
-    per_bucket = per_t.groupBy("class_index", "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    above = Window.partitionBy("class_index").orderBy(F.col("_b").desc())
-    per_bucket = per_bucket.select(
-        "class_index",
-        "_b",
-        (F.sum("_bp").over(above) - F.col("_bp")).alias("_pos_above"),
-        (F.sum("_bn").over(above) - F.col("_bn")).alias("_neg_above"),
-    )
-    totals = per_t.groupBy("class_index").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    within = Window.partitionBy("class_index", "_b").orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # At most classes x buckets rows: a size known without measuring.
-    pts = attach(per_t, per_bucket, ["class_index", "_b"], how="inner", lookup_rows=len(prob_cols) * buckets).withColumn(
-        "tp", F.col("_pos_above") + F.sum("pos").over(within)
-    ).withColumn("fp", F.col("_neg_above") + F.sum("neg").over(within))
-    pts = attach(pts, totals, "class_index", how="inner", lookup_rows=len(prob_cols))
+    pts = running_sums(per_t, ["class_index"], [F.col("threshold").desc()], {"tp": F.col("pos"), "fp": F.col("neg")})
+    totals = pts.groupBy("class_index").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    pts = attach(pts, totals, "class_index", how="inner", lookup_rows=len(scores))
     return pts.select(
         "class_index",
         "threshold",
         F.col("tp").cast("bigint"),
         F.col("fp").cast("bigint"),
-        F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
-        F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
+        F.try_divide("tp", "P").alias("tpr"),
+        F.try_divide("fp", "N").alias("fpr"),
         "pos",
         "neg",
         "P",
@@ -170,6 +149,49 @@ def roc_points(scored: DataFrame, label: str, prob_cols: Sequence[str], buckets:
     )
 
 
+def precision_recall_points(scored: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
+    """Precision and recall per class at every distinct score, rounded to six decimals, and the average precision.
+
+    The average weighs each threshold's precision by the recall gained there.
+    Recall and average are null for a class without rows.
+    """
+    pts = roc_points(scored, label, [F.col(s).cast("decimal(7,6)") for s in scores])
+    pts = pts.withColumn("precision", F.col("tp") / (F.col("tp") + F.col("fp")))
+    average = pts.groupBy("class_index").agg(F.sum(F.try_divide("pos", "P") * F.col("precision")).alias("average_precision"))
+    return attach(pts, average, "class_index", lookup_rows=len(scores)).select(
+        "class_index", "threshold", "tp", "fp", "precision", F.col("tpr").alias("recall"), "average_precision"
+    )
+
+
+def gain_and_lift(scored: DataFrame, label: str, scores: Sequence[str], key: str, parts: int = 10) -> DataFrame:
+    """Positives that the best-scored tenths of all rows catch, per class.
+
+    Rows are ranked by score (six decimals), ties by the smaller ``key``. Gain
+    is the share of the class's rows caught so far, lift that gain over the
+    share of rows looked at; both are null for a class without rows.
+    """
+    long = _by_class(scored, label, [F.col(s).cast("decimal(7,6)") for s in scores], keep=[key])
+    ranked = running_sums(long, ["class_index"], [F.col("score").desc(), F.col(key)], {"rank": F.lit(1)})
+    sizes = ranked.groupBy("class_index").agg(F.count(F.lit(1)).alias("n"), F.sum("positive").alias("P"))
+    ranked = attach(ranked, sizes, "class_index", how="inner", lookup_rows=len(scores))
+    tenth = F.ceil(F.lit(parts) * F.col("rank") / F.col("n")).cast("int").alias("decile")
+    cells = ranked.groupBy("class_index", tenth, "n", "P").agg(F.count(F.lit(1)).alias("claims"), F.sum("positive").alias("positives"))
+    so_far = Window.partitionBy("class_index").orderBy("decile")
+    gain = F.try_divide(F.sum("positives").over(so_far), F.col("P"))
+    return cells.select(
+        "class_index", "decile", "claims", "positives", gain.alias("gain"), (gain / (F.sum("claims").over(so_far) / F.col("n"))).alias("lift")
+    )
+
+
+def calibration(scored: DataFrame, label: str, scores: Sequence[str], bins: int = 10) -> DataFrame:
+    """Mean predicted probability and observed share per class and equal-width bin (from 1; the last includes 1)."""
+    reached = [(F.col("score") >= F.lit(i / bins)).cast("int") for i in range(1, bins)]
+    long = _by_class(scored, label, [F.col(s) for s in scores])
+    return long.groupBy("class_index", (F.lit(1) + sum(reached)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("claims"), F.avg("score").alias("mean_probability"), F.avg("positive").alias("observed_share")
+    )
+
+
 def one_vs_rest_auc(scored: DataFrame, label: str, prob_cols: Sequence[str]) -> DataFrame:
     """Per-class AUC (ties count one half) and a null-class row with their plain mean."""
     pts = roc_points(scored, label, prob_cols)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimlens.operators.rows import one_per_claim
 from claimlens.session import scratch_path
 from claimlens.sources import tables
 from claimlens.streaming import ingest
@@ -83,6 +84,41 @@ FROM cat GROUP BY 1
 """
 
 
+def claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every claim with the time it was valid, so the table can be restored as of any moment.
+
+    The stored claim comes first, then its valid records by time, wherever in
+    the feed they arrived. A void ends the version before it and has no row;
+    versions without an end are the merged claims table.
+    """
+    stored = one_per_claim(tables.claims(spark, data_dir)).select(
+        F.lit(None).cast("bigint").alias("record_id"), F.lit(None).cast("timestamp").alias("received_at"), F.lit(False).alias("is_void"), *ingest.CLAIM_FIELDS
+    )
+    events = stored.unionByName(ingest.valid_typed(tables.intake(spark, data_dir)))
+    in_time = Window.partitionBy("claim_id").orderBy(F.col("received_at").asc_nulls_first(), "record_id")
+    versions = events.select(
+        "*", F.count_if(~F.col("is_void")).over(in_time).cast("int").alias("version"), F.lead("received_at").over(in_time).alias("valid_to")
+    )
+    fields = [c for c in ingest.CLAIM_FIELDS if c != "claim_id"]
+    return versions.where("not is_void").select("claim_id", "version", "record_id", F.col("received_at").alias("valid_from"), "valid_to", *fields)
+
+
+CLAIM_HISTORY_SQL = "WITH " + _VALID_SQL + """,
+e AS (SELECT claim_id, NULL::BIGINT AS record_id, NULL AS received_at, false AS is_void, facilityId, patientControlNumber, firstName, lastName, gender, dob,
+             facilityState, insuranceName, initialclaimStatus, initialcarccode, documentType, totalCharges, appealOutcome
+      FROM (SELECT DISTINCT ON (claim_id) * FROM claims ORDER BY claim_id)
+      UNION ALL
+      SELECT claim_id, record_id, received_at, rt = 'VOID', facilityId, patientControlNumber, firstName, lastName, gender, dob_date,
+             facilityState, insuranceName, initialclaimStatus, initialcarccode, documentType, CASE WHEN ct_number THEN ct::DOUBLE END, appealOutcome
+      FROM chk WHERE reason IS NULL),
+t AS (SELECT *, lead(received_at) OVER w AS valid_to FROM e WINDOW w AS (PARTITION BY claim_id ORDER BY received_at NULLS FIRST, record_id))
+SELECT claim_id, (row_number() OVER (PARTITION BY claim_id ORDER BY received_at NULLS FIRST, record_id))::INTEGER AS version, record_id,
+       received_at AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to, facilityId, patientControlNumber, firstName, lastName, gender, dob, facilityState, insuranceName,
+       initialclaimStatus, initialcarccode, documentType, totalCharges, appealOutcome
+FROM t WHERE NOT is_void
+"""
+
+
 def intake_batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: records, how many were produced before the batch date, and by how many days.
 

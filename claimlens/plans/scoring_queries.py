@@ -48,7 +48,7 @@ def predict_fixed_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _FEATURES_CTE = FIXED_MODEL_FEATURES_SQL.strip().replace("WITH p AS", "p AS", 1)
 
-_TREE_WALK_SQL = f"""
+TREE_WALK_SQL = f"""
 WITH RECURSIVE {_FEATURES_CTE.replace(chr(10) + 'SELECT c.claim_id', ', f AS (SELECT c.claim_id', 1)}),
 fl AS ({" UNION ALL ".join(f"SELECT claim_id, '{t}' AS feature, CAST({t} AS DOUBLE) AS v FROM f" for t in FIXED_FEATURES)}),
 t AS (SELECT DISTINCT * FROM tree_models WHERE model_id = 'appeal_gbt_v1'),
@@ -77,10 +77,10 @@ scored AS (SELECT *, (CASE WHEN p_denied >= p_document_request AND p_denied >= p
                            WHEN p_document_request >= p_paid THEN 1 ELSE 2 END)::INTEGER AS prediction FROM probs)
 """
 
-PREDICT_FIXED_TREES_SQL = _TREE_WALK_SQL + "SELECT * FROM scored"
+PREDICT_FIXED_TREES_SQL = TREE_WALK_SQL + "SELECT * FROM scored"
 
-_LABELLED_SCORED_SQL = (
-    _TREE_WALK_SQL
+LABELLED_SCORED_SQL = (
+    TREE_WALK_SQL
     + """,
 labelled AS (SELECT DISTINCT ON (claim_id) claim_id,
                     (CASE appealOutcome WHEN 'Denied' THEN 0 WHEN 'Document Request' THEN 1 WHEN 'Paid' THEN 2 END)::INTEGER AS actual
@@ -100,14 +100,14 @@ f1 AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall /
 )
 
 
-def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_scores(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     """Saved-tree scores of labelled claims, with their actual class code."""
-    scored = tree_scores(spark, data_dir, keep=("appealOutcome",))
+    scored = tree_scores(spark, data_dir, keep=("appealOutcome", *keep))
     return scored.withColumn("actual", encode_outcome("appealOutcome")).where(F.col("actual").isNotNull())
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.confusion_counts(_labelled_scores(spark, data_dir), "actual", "prediction")
+    return metrics.confusion_counts(labelled_scores(spark, data_dir), "actual", "prediction")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(_confusion(spark, data_dir))
 
 
-ACCURACY_SQL = _LABELLED_SCORED_SQL + """
+ACCURACY_SQL = LABELLED_SCORED_SQL + """
 SELECT sum(n)::BIGINT AS n, sum(n) FILTER (WHERE actual = predicted)::BIGINT AS correct,
        sum(n) FILTER (WHERE actual = predicted) / sum(n) AS accuracy FROM cm
 """
@@ -128,7 +128,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NAME_SQL = "CASE {0} WHEN 0 THEN 'Denied' WHEN 1 THEN 'Document Request' ELSE 'Paid' END"
-CONFUSION_MATRIX_SQL = _LABELLED_SCORED_SQL + f"""
+CONFUSION_MATRIX_SQL = LABELLED_SCORED_SQL + f"""
 SELECT {_NAME_SQL.format('actual')} AS actual, {_NAME_SQL.format('predicted')} AS predicted, n::BIGINT AS n FROM cm
 """
 
@@ -138,7 +138,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(_confusion(spark, data_dir), OUTCOME_CLASSES)
 
 
-CLASSIFICATION_REPORT_SQL = _LABELLED_SCORED_SQL + f"""
+CLASSIFICATION_REPORT_SQL = LABELLED_SCORED_SQL + f"""
 SELECT {_NAME_SQL.format('c')} AS label, precision, recall, f1, support::BIGINT AS support FROM f1
 UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM f1
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
@@ -151,14 +151,14 @@ def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.macro_f1(_confusion(spark, data_dir))
 
 
-MACRO_F1_SQL = _LABELLED_SCORED_SQL + "SELECT avg(f1) AS macro_f1 FROM f1"
+MACRO_F1_SQL = LABELLED_SCORED_SQL + "SELECT avg(f1) AS macro_f1 FROM f1"
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support-weighted F1, plain and with balanced class weights on the claims."""
     from claimlens.operators.weights import with_class_weights
 
-    scored = with_class_weights(_labelled_scores(spark, data_dir), "actual", "_w")
+    scored = with_class_weights(labelled_scores(spark, data_dir), "actual", "_w")
     plain = metrics.confusion_counts(scored, "actual", "prediction").withColumn("kind", F.lit("weighted_f1"))
     balanced = metrics.confusion_counts(scored, "actual", "prediction", weight="_w").withColumn(
         "kind", F.lit("class_weighted_f1")
@@ -168,7 +168,7 @@ def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.groupBy().pivot("kind", ["weighted_f1", "class_weighted_f1"]).agg(F.first("weighted_f1"))
 
 
-WEIGHTED_F1_SQL = _LABELLED_SCORED_SQL + """,
+WEIGHTED_F1_SQL = LABELLED_SCORED_SQL + """,
 w AS (SELECT actual, (SELECT count(*) FROM ls) / (3.0 * count(*)) AS wt FROM ls GROUP BY actual),
 wcm AS (SELECT cm.actual, cm.predicted, cm.n * coalesce(w.wt, 0) AS n FROM cm LEFT JOIN w USING (actual)),
 wpc AS (SELECT k.range AS c,
@@ -184,10 +184,10 @@ SELECT (SELECT sum(f1 * support) / sum(support) FROM f1) AS weighted_f1,
 
 def one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest AUC of the saved tree model per class, and their mean."""
-    return metrics.one_vs_rest_auc(_labelled_scores(spark, data_dir), "actual", PROBABILITY_NAMES)
+    return metrics.one_vs_rest_auc(labelled_scores(spark, data_dir), "actual", PROBABILITY_NAMES)
 
 
-ONE_VS_REST_AUC_SQL = _LABELLED_SCORED_SQL + """,
+ONE_VS_REST_AUC_SQL = LABELLED_SCORED_SQL + """,
 lp AS (SELECT actual, 0 AS k, p_denied AS s FROM ls UNION ALL SELECT actual, 1, p_document_request FROM ls
        UNION ALL SELECT actual, 2, p_paid FROM ls),
 rk AS (SELECT k, actual = k AS pos, rank() OVER (PARTITION BY k ORDER BY s) AS r,
@@ -202,11 +202,11 @@ SELECT * FROM auc UNION ALL SELECT NULL, avg(auc) FROM auc
 
 def score_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest ROC points of the saved tree model: tp, fp and rates at every distinct probability."""
-    pts = metrics.roc_points(_labelled_scores(spark, data_dir), "actual", PROBABILITY_NAMES)
+    pts = metrics.roc_points(labelled_scores(spark, data_dir), "actual", PROBABILITY_NAMES)
     return pts.select("class_index", "threshold", "tp", "fp", "tpr", "fpr")
 
 
-SCORE_CURVES_SQL = _LABELLED_SCORED_SQL + """,
+SCORE_CURVES_SQL = LABELLED_SCORED_SQL + """,
 lp AS (SELECT actual, 0 AS k, p_denied AS s FROM ls UNION ALL SELECT actual, 1, p_document_request FROM ls
        UNION ALL SELECT actual, 2, p_paid FROM ls),
 per_t AS (SELECT k, s, count_if(actual = k) AS pos, count_if(actual <> k) AS neg FROM lp GROUP BY k, s),
