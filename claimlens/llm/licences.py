@@ -147,7 +147,7 @@ def automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrases, base in ((NOTICE_PHRASES, False), (BASE_PHRASES, True)):
         for phrase, label in phrases.items():
-            found.add_word(f" {phrase} ", (len(phrase) + 2, label, base))
+            found.add_word(f" {phrase} ", (len(phrase.split()), label, base))
     found.make_automaton()
     return found
 
@@ -158,12 +158,14 @@ def scan_text(text: str, phrases: ahocorasick.Automaton) -> tuple:
     words = [w for w in words if w]
     plain = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, values = [], set(), set(), []
-    for end, (length, label, is_base) in phrases.iter(plain):
+    at = passed = 0  # words that end before a match, counted once from match to match
+    for end, (phrase_words, label, is_base) in phrases.iter(plain):
+        at, passed = end, passed + plain.count(" ", at, end)
         labels.add(label)
         values.append(openness(label))
         if is_base:
             base.add(label)
-            places.append(plain.count(" ", 0, end - length + 1))
+            places.append(passed - phrase_words)
     if "dentifier:" in text or "DENTIFIER:" in text:
         for tag in TAG.finditer(text):
             if expression := leading_expression(tag[1]):

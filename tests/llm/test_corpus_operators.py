@@ -122,11 +122,12 @@ def test_licence_expressions():
 
 
 def test_licence_scan(spark):
-    texts = ["Under the MIT-License, CC BY-NC CC BY-NC", "# SPDX-License-Identifier: (MIT OR GPL-3.0-only) rest", None, "no", "Apache License, Version 20"]
+    texts = ["Under the MIT-License, CC BY-NC CC BY-NC", "# SPDX-License-Identifier: (MIT OR GPL-3.0-only) rest", None, "no", "Apache License, Version 20", "word CC BY NC " * 50_000]
     got = {r.doc_id: r for r in licences.scan_licences(docs_frame(spark, enumerate(texts))).collect()}
     assert (got[0].places, got[0].base_labels) == ([0, 4, 7], ["cc-by-nc", "mit"])
     assert (got[1].labels, got[1].openness, got[1].places) == (["gpl-3", "mit"], 1.0, [])
     assert (got[2].n_words, got[2].labels, got[4].labels) == (0, [], [])
+    assert got[5].places == list(range(1, 200_000, 4))
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
