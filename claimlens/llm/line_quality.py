@@ -5,10 +5,12 @@ normalised line is hashed and its documents per host are counted; lines above
 the limits are removed, and a document that loses most of its words is
 rejected. Everything is built from Spark's own functions.
 
-Copies of a document also repeat each other's lines, but those lines never
-stand beside other text. A line therefore counts as repeated only through
-documents that mostly consist of other, rarer lines: copies are left whole, for
-a duplicate search to settle.
+Copies of a document also repeat each other's lines, but never beside text of
+their own. A line therefore counts once for every different text beside which
+it stands, however little of the page that text is. A line changed in one of
+many copies is no such text: it stands where the other copies go on with a
+common line, while a template leaves the same place open on most of its pages.
+Copies are so left whole, for a duplicate search to settle.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ MOST_REPEATED = 50  # percent of words in repeated three-word windows
 LINE_DOCUMENTS = 20  # a line may stand in so many documents of a host ...
 LINE_PERCENT = 1  # ... or in so many percent of them, if that is more
 MOST_REMOVED = 50  # percent of a document's words
+LEAST_OWN = 10  # percent of a document's words that its own text has at least
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -61,6 +64,33 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
+def _combined(lines: Column) -> Column:
+    """One hash for a set of line hashes; combining it with that of a part leaves the hash of the others."""
+    return F.aggregate(F.array_distinct(lines), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def _beside_own_text(common: DataFrame) -> DataFrame:
+    """Common lines (``host``, ``line``) of the rows that have text of their own, with its hash (``own``)."""
+    own_words = F.col("n_words") - F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["words"])
+    own_lines = F.col("n_lines") - F.size("lines")
+    enough = lambda words: words * 100 >= F.col("n_words") * LEAST_OWN
+
+    def gaps(x: Column, k: Column) -> Column:
+        before = x["at"] - F.coalesce(F.get("lines", k - 1)["at"], F.lit(-1)) - 1
+        after = F.coalesce(F.get("lines", k + 1)["at"], F.col("n_lines")) - x["at"] - 1
+        return F.struct(x["line"].alias("line"), before.alias("before"), after.alias("after"), (k == 0).alias("first"))
+
+    own = F.col("content").bitwiseXOR(_combined(F.col("lines.line"))).alias("own")
+    each = (own_words / own_lines).alias("each")  # words of an own line
+    beside = common.where(own_lines > 0).where(enough(own_words)).select("row", "host", "n_words", each, own, F.inline(F.transform("lines", gaps)))
+    beside = settled(beside, "line-gaps")
+    usual = lambda gap: (F.avg((F.col(gap) > 0).cast("int")) >= 0.5).alias(f"open_{gap}")
+    places = broadcast_if_small(beside.groupBy("host", "line").agg(usual("before"), usual("after")))
+    found = F.when(F.col("open_after"), F.col("after")).otherwise(0) + F.when(F.col("first") & F.col("open_before"), F.col("before")).otherwise(0)
+    rows = beside.join(places, ["host", "line"]).groupBy("row", "n_words").agg(F.sum(found * F.col("each")).alias("words"))
+    return beside.join(rows.where(enough(F.col("words"))).select("row"), "row").select("host", "line", "own")
+
+
 def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> tuple[DataFrame, DataFrame]:
     """Quality figures and verdict of every row, and the lines to remove.
 
@@ -84,29 +114,30 @@ def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
             F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
-            F.transform("lines", lambda x: F.struct(line_code(x).alias("line"), F.size(words_of(x)).alias("words"))).alias("lines"),
-        ),
+            F.size("lines").alias("n_lines"),
+            F.transform("lines", lambda x, k: F.struct(k.alias("at"), line_code(x).alias("line"), F.size(words_of(x)).alias("words"))).alias("lines"),
+        ).withColumn("content", _combined(F.col("lines.line"))),
         "line-figures",
     )
     limits = figures.groupBy("host").agg(F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_PERCENT / 100).alias("limit"))
     limits = broadcast_if_small(limits)
 
-    def above(rows: DataFrame) -> DataFrame:
-        """Lines (``host``, ``line``) in more rows than their host's limit."""
-        counted = rows.groupBy("host", "line").agg(F.count("*").alias("documents"))
+    def above(rows: DataFrame, text: str) -> DataFrame:
+        """Lines (``host``, ``line``) with more different values of ``text`` than their host's limit."""
+        counted = rows.groupBy("host", "line").agg(F.countDistinct(text).alias("documents"))
         return broadcast_if_small(counted.join(limits, "host").where("documents > limit").select("host", "line"))
 
-    once = figures.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-    every = figures.select("row", "id", "host", "n_words", F.inline("lines"))
-    common = settled(
-        every.join(above(once), ["host", "line"]).groupBy("row", "id", "host", "n_words", "line").agg(F.sum("words").alias("words")), "common-lines"
-    )
-    share = common.groupBy("row").agg((F.sum("words") * 2 < F.first("n_words")).alias("own")).where("own").select("row")
-    removed = settled(common.join(above(common.join(share, "row")), ["host", "line"]), "removed-lines")
+    once = figures.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line"))
+    every = figures.select("row", "id", "host", "n_words", "n_lines", "content", F.inline("lines"))
+    listed = F.sort_array(F.collect_list(F.struct("at", "line", "words"))).alias("lines")
+    common = every.join(above(once, "content"), ["host", "line"]).groupBy("row", "id", "host", "n_words", "n_lines", "content").agg(listed)
+    common = settled(common, "common-lines")
+    repeated = above(_beside_own_text(common), "own")
+    removed = settled(common.select("row", "id", "host", F.inline("lines")).join(repeated, ["host", "line"]), "removed-lines")
     lost = removed.groupBy("row").agg(F.sum("words").alias("removed_words"))
 
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
-    judged = figures.drop("lines").join(lost, "row", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
+    judged = figures.drop("lines", "n_lines", "content").join(lost, "row", "left").withColumn("removed_words", F.coalesce("removed_words", F.lit(0)))
     depleted = F.col("removed_words") * 100 > F.col("n_words") * MOST_REMOVED
     verdict = judged.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -85,6 +85,24 @@ def test_boilerplate_is_removed_and_copies_are_kept(spark):
     assert {r.doc_id for r in cleaned} == {*range(40), 80} and all(menu not in r.text for r in cleaned)
 
 
+def test_pages_that_are_mostly_template_are_rejected_and_edited_copies_are_kept(spark):
+    rng, words = random.Random(6), vocabulary(6, 3000)
+    line = lambda k: " ".join(rng.choices(words, k=k))
+    menu, notice = "\n".join(line(5) for _ in range(8)), line(25)
+    pages = [f"{menu}\n{line(14)}\n{notice}" for _ in range(40)]
+    body, copies = [line(12) for _ in range(10)], []
+    for _ in range(200):
+        copy = list(body)
+        for k in rng.sample(range(10), 2):
+            copy[k] += " " + rng.choice(words)
+        copies.append("\n".join(copy))
+    article = "\n".join(line(12) for _ in range(8))
+    stubs = [f"{menu}\n{notice}"] * 30
+    texts = pages + stubs + copies + [article] * 40
+    verdict, gone = line_quality.judged_documents(docs_frame(spark, enumerate(texts)))
+    assert {r.doc_id for r in verdict.collect() if not r.kept} == {r.doc_id for r in gone.collect()} == set(range(70))
+
+
 # The credentials below are made up for this test.
 SECRETS = ['api_key = "abc123def"', "token: short", "AKIA" + "Z" * 16, "f" * 24, "secret: token: abcdefgh", "ghp_" + "aZ" * 18]
 
