@@ -2,7 +2,7 @@
 
 Lines such as menus and notices stand in many documents of one host. Each
 normalised line is hashed and its documents per host are counted; lines above
-the limits are removed, and a document that loses most of its words is
+the limit are removed, and a document that loses most of its words is
 rejected. Everything is built from Spark's own functions.
 
 Copies of a document also repeat each other's lines, but never beside text of
@@ -22,8 +22,7 @@ from claimlens.llm.frames import broadcast_if_small, let, settled
 
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated three-word windows
-LINE_DOCUMENTS = 20  # a line may stand in so many documents of a host ...
-LINE_PERCENT = 1  # ... or in so many percent of them, if that is more
+LINE_DOCUMENTS = 20  # a line may stand in so many documents of a host, however large the host is
 MOST_REMOVED = 50  # percent of a document's words
 LEAST_OWN = 10  # percent of a document's words that its own text has at least
 
@@ -119,13 +118,11 @@ def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
         ).withColumn("content", _combined(F.col("lines.line"))),
         "line-figures",
     )
-    limits = figures.groupBy("host").agg(F.greatest(F.lit(LINE_DOCUMENTS), F.count("*") * LINE_PERCENT / 100).alias("limit"))
-    limits = broadcast_if_small(limits)
 
     def above(rows: DataFrame, text: str) -> DataFrame:
-        """Lines (``host``, ``line``) with more different values of ``text`` than their host's limit."""
+        """Lines (``host``, ``line``) with more than ``LINE_DOCUMENTS`` different values of ``text``."""
         counted = rows.groupBy("host", "line").agg(F.countDistinct(text).alias("documents"))
-        return broadcast_if_small(counted.join(limits, "host").where("documents > limit").select("host", "line"))
+        return broadcast_if_small(counted.where(F.col("documents") > LINE_DOCUMENTS).select("host", "line"))
 
     once = figures.select("host", "content", F.explode(F.array_distinct("lines.line")).alias("line"))
     every = figures.select("row", "id", "host", "n_words", "n_lines", "content", F.inline("lines"))

@@ -103,6 +103,15 @@ def test_pages_that_are_mostly_template_are_rejected_and_edited_copies_are_kept(
     assert {r.doc_id for r in verdict.collect() if not r.kept} == {r.doc_id for r in gone.collect()} == set(range(70))
 
 
+def test_a_repeated_line_counts_the_same_in_a_large_host(spark):
+    rng, words = random.Random(7), vocabulary(7, 3000)
+    line = lambda k: " ".join(rng.choices(words, k=k))
+    notice = line(15)
+    texts = [f"{line(60)}\n{notice}" if i < 30 else line(60) for i in range(6000)]
+    _, gone = line_quality.judged_documents(docs_frame(spark, enumerate(texts)))
+    assert {r.doc_id for r in gone.collect()} == set(range(30))
+
+
 # The credentials below are made up for this test.
 SECRETS = ['api_key = "abc123def"', "token: short", "AKIA" + "Z" * 16, "f" * 24, "secret: token: abcdefgh", "ghp_" + "aZ" * 18]
 
