@@ -46,10 +46,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
 
+# A private key runs through its END line. Where that is missing, it runs over the lines of base64 that follow.
+_BREAK = r"""(?:[\s"'>#*,|]|\\[nrt])"""
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}++[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++(?:{_BREAK}++[A-Za-z0-9+/]++={{0,2}}+(?={_BREAK}*+(?:[\r\n]|\\[nr]|\Z)))?+)?+)"
+)
+
 # Published formats of private keys and of access tokens.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("forge_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
@@ -113,9 +122,9 @@ def scan_unseen(versions: DataFrame, path: str = "path", text: str = "text", led
 
 def findings_by_path(versions: DataFrame, ledger: DataFrame, path: str = "path", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every row of ``versions`` with the spans that the current ``rules`` found in its blob: ``path``, ``blob``, ``spans``."""
-    names = F.array(*[F.lit(r.name) for r in rules])
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
-    current = F.when(F.size(F.array_intersect("rules", names)) > 0, F.filter("spans", lambda s: F.array_contains(kinds, s["kind"])))
+    # Spans of a rule's earlier versions are left out.
+    kinds = F.array(*[F.when(F.array_contains("rules", r.name), r.kind) for r in rules])
+    current = F.filter("spans", lambda s: F.array_contains(kinds, s["kind"]))
     found = ledger.where("size(spans) > 0").select("blob", current.alias("spans")).where("size(spans) > 0")
     found = found.groupBy("blob").agg(in_order(F.flatten(F.collect_set("spans")), rules).alias("spans"))
     addressed = versions.select(F.col(path), blob_address(F.col(text)).alias("blob"))

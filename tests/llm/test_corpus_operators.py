@@ -131,6 +131,25 @@ def test_secret_ledger_scans_each_blob_and_rule_once(spark):
     assert [k for k, _, _ in found[2]] == ["access"] and found[3] == [("hex", 2, 26)] and found[5] == [("forge_token", 2, 42)]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # The keys are random text made up for this test.
+    rng = random.Random(8)
+    line = lambda k: "".join(rng.choices("ABCDabcd0123+/", k=k))
+    body = "\n".join([line(64), line(64), line(21) + "="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    info = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}\n{info}{body}\n{end}", f"{begin}\n{body}", f"{begin}\n{info}{body}", f"{begin}\n{body}\n{end}".replace("\n", "\\n"), begin]
+    texts = [f"before {k}\nSome words after" for k in keys] + [f"{keys[2]}\n\n{keys[0]}\nSome words after"]
+    versions = spark.createDataFrame(list(enumerate(texts)), "path long, text string")
+    old = secrets.Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----")
+    ledger = secrets.scan_unseen(versions, rules=(*secrets.BASE_RULES, old)).persist()
+    ledger = ledger.unionByName(secrets.scan_unseen(versions, ledger=ledger)).persist()
+    found = secrets.findings_by_path(versions, ledger)
+    assert all([s.kind for s in r.spans].count("private_key") == (2 if r.path == 6 else 1) for r in found.collect())
+    rows = versions.join(found, "path").select("path", secrets.masked(F.col("text"), F.col("spans")).alias("text")).collect()
+    assert {r.path: r.text for r in rows} == {i: "before [private_key]\nSome words after" for i in range(6)} | {6: "[private_key]\n\n[private_key]\nSome words after"}
+
+
 def test_masking_keeps_the_rest(spark):
     spans = [("hex", 2, 4), ("assign", 3, 6), ("hex", 8, 9)]
     row = spark.createDataFrame([("0123456789", spans)], f"text string, spans {secrets.SPANS}")
