@@ -245,6 +245,15 @@ def test_revisits_find_the_latest_response(spark):
             assert got[i].refers_to == (base[0] if same else None) and got[i].headers["date"] == str(i)
 
 
+def test_every_sequence_has_its_own_ratio():
+    rng = np.random.default_rng(9)
+    codes = rng.permutation(np.unique(rng.integers(0, 1 << 40, 300_000).astype(np.uint64)))
+    ratios = rng.normal(size=len(codes)).astype(np.float32)
+    for n in (0, 1, 200_000):
+        found = toxicity.Ratios.of(codes[:n], ratios[:n]).find(codes)
+        assert (found[:n] == ratios[:n]).all() and not found[n:].any()
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng, words, bad = random.Random(4), vocabulary(4), ["wretchling", "grubnose", "foulwit"]
     rows = []
