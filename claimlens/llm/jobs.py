@@ -11,7 +11,9 @@ from claimlens.llm.frames import read, settled
 from claimlens.llm.leaked_templates import leaked_items
 from claimlens.llm.licences import scan_licences
 from claimlens.llm.line_quality import judged_documents
+from claimlens.llm.merges import round_trips
 from claimlens.llm.packing import pack_documents
+from claimlens.llm.phrases import collocations
 from claimlens.llm.secrets import BASE_RULES, findings_by_path, scan_unseen
 from claimlens.llm.set_join import similar_documents
 from claimlens.llm.token_planes import read_token_planes, write_token_planes
@@ -96,3 +98,13 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         F.col("openness").alias("score"),
     )
+
+
+def tokenizer_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by its merge list and decoded again, with a digest of both."""
+    return round_trips(read(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations(read(spark, data_dir, "documents"), least=100, top=2000)
