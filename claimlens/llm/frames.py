@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.llm.words import text_bytes
 from claimlens.session import scratch_path
 from claimlens.sources.tables import table_path
 
@@ -45,6 +47,20 @@ def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return df.mapInArrow(each, schema)
 
 
+def map_slices(df: DataFrame, text: str, size: int, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """As :func:`map_batches`, with at most ``size`` bytes of the column ``text`` (or one longer text) at once."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, row = text_bytes(batch.column(text))[1], 0
+            while row < batch.num_rows:
+                end = max(row + 1, int(np.searchsorted(ends, ends[row] + size, side="right")) - 1)
+                yield work(batch.slice(row, end - row))
+                row = end
+
+    return df.mapInArrow(each, schema)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """Mark ``df`` for a broadcast join if it has ``rows`` narrow rows at most.
 

@@ -22,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.frames import map_batches, settled
+from claimlens.llm.frames import settled
 from claimlens.llm.words import text_bytes
 
 LONGEST = 5  # words in a phrase
-SHARD_BYTES = 24 << 20  # text in a shard, unless one text is longer
+SHARD_BYTES = 10 << 20  # text in a shard, unless one text is longer
 MISSING_LANGUAGE = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -69,9 +69,8 @@ def sorted_places(symbols: np.ndarray, size: int) -> np.ndarray:
         step = min(known, size - known)
         key = rank * (int(rank.max()) + 1) + np.roll(rank, -step)
         order = np.argsort(key)
-        held = key[order]
-        rank = np.empty_like(key)
-        rank[order] = np.append(0, np.cumsum(held[1:] != held[:-1]))
+        key = key[order]
+        rank[order] = np.append(0, np.cumsum(key[1:] != key[:-1]))
         known += step
     return order
 
@@ -144,21 +143,21 @@ def counted_phrases(index: dict, shortest: int, longest: int, frequent: tuple[in
     before = np.frombuffer(zstandard.ZstdDecompressor().decompress(index["before"]), np.int32)
     n = len(before)
     # Row p is the text one word to the left of row follow[p], which it begins with: first[p].
-    follow = np.argsort(before.astype(np.int64) * n + np.arange(n))
+    follow = np.argsort(before, kind="stable").astype(np.int32)
     first = before[follow]
     known, part = 1, first > 0
     if frequent:
         known, at, size = frequent
-        change = np.zeros(n + 1, np.int64)
+        change = np.zeros(n + 1, np.int32)
         np.add.at(change, at, 1)
         np.add.at(change, at + size, -1)
         part = np.cumsum(change[:-1]) > 0
-    whole, group = part, None
+    whole = part
     begins = np.append(True, first[1:] != first[:-1])
     lang_ends = np.cumsum(index["lang_words"])
     for length in range(1, longest + 1):
         if length > 1:
-            group = np.cumsum(begins)[follow]
+            group = np.cumsum(begins, dtype=np.int32)[follow]
             begins = np.append(True, (first[1:] != first[:-1]) | (group[1:] != group[:-1]))
         if length > known:
             whole = part & whole[follow]

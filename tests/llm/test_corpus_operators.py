@@ -251,7 +251,7 @@ def test_every_sequence_has_its_own_ratio():
     ratios = rng.normal(size=len(codes)).astype(np.float32)
     for n in (0, 1, 200_000):
         found = toxicity.Ratios.of(codes[:n], ratios[:n]).find(codes)
-        assert (found[:n] == ratios[:n]).all() and not found[n:].any()
+        assert (found[:n] == ratios[:n]).all() and np.isnan(found[n:]).all()
 
 
 def test_toxicity_on_held_out_rows(spark):
