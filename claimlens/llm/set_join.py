@@ -155,28 +155,30 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _indexed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    bands = Bands(percent)
-    none = np.zeros(0, np.uint64)
+def _sketched(docs: DataFrame, size: int) -> DataFrame:
+    """Set size, hashes of the whole set and parity bits of every document."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column(1), size)
         whole = [[int(s.sum()), int(mix(s ^ np.uint64(len(s))).sum())] if len(s) else [0, 0] for s in sets]
-        index = [np.concatenate([none, *(segment_codes(s, b) for b in bands.of(len(s)))]) if len(s) else none for s in sets]
         whole = np.array(whole, dtype=np.uint64).view(np.int64)
-        return pa.record_batch(
-            [
-                batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(whole[:, 0]),
-                pa.array(whole[:, 1]),
-                pa.array([parity_bits(s) for s in sets], pa.binary()),
-                _lists(index),
-            ],
-            names=["id", "size", "set_a", "set_b", "bits", "index"],
-        )
+        bits = pa.array([parity_bits(s) for s in sets], pa.binary())
+        columns = [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]), bits]
+        return pa.record_batch(columns, names=["id", "size", "set_a", "set_b", "bits"])
+
+    return map_batches(docs, work, "id long, size long, set_a long, set_b long, bits binary")
+
+
+def _segments(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Index entries of every document, made from the text again so that they are never stored."""
+    bands = Bands(percent)
+    none = np.zeros(0, np.uint64)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        index = [np.concatenate([none, *(segment_codes(s, b) for b in bands.of(len(s)))]) if len(s) else none for s in shingle_sets(batch.column(1), size)]
+        return pa.record_batch([batch.column(0), _lists(index)], names=["id", "index"])
 
-    return map_batches(docs, work, "id long, size long, set_a long, set_b long, bits binary, index array<long>")
+    return map_batches(docs, work, "id long, index array<long>")
 
 
 def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +196,10 @@ def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
         return batch.select(["a", "b"]).filter(pa.array(possible))
 
     side = lambda name: sketches.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("bits").alias(f"bits_{name}"))
-    return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), work, "a long, b long")
+    # Bits are much wider than pairs: those of "b" stay where they are, and only heads' bits go to them.
+    pairs = broadcast_if_small(pairs)
+    heads = side("a").join(pairs.select("a").distinct(), "a", "left_semi")
+    return map_batches(side("b").join(pairs, "b").join(heads, "a"), work, "a long, b long")
 
 
 def _token_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -288,14 +293,15 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    indexed = settled(_indexed(docs, size, percent), "set-index")
+    indexed = settled(_sketched(docs, size), "set-sketches")
     same = ["size", "set_a", "set_b"]
     copies = indexed.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = settled(copies, "equal-sets")
-    members = settled(indexed.drop("index").join(copies, same, "left").select("id", "size", F.coalesce("first", "id").alias("first")), "members")
+    members = settled(indexed.join(copies, same, "left").select("id", "size", F.coalesce("first", "id").alias("first")), "members")
     repeats = members.where("first < id").select("id")
     # Dealt once by code: the grouping and the join below both read this one shuffle.
-    entries = indexed.join(broadcast_if_small(repeats), "id", "left_anti").select("id", F.explode("index").alias("code")).repartition("code")
+    distinct = docs.join(broadcast_if_small(repeats), "id", "left_anti")
+    entries = _segments(distinct, size, percent).select("id", F.explode("index").alias("code")).repartition("code")
     heads = entries.groupBy("code").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
     shared = settled(entries.join(heads.select("code", "head"), "code"), "shared-segments")
 
