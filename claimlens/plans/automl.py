@@ -24,6 +24,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     NaiveBayes,
     OneVsRest,
+    RandomForestClassifier,
 )
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -322,9 +323,14 @@ def tuning_candidates(n: int = 10, seed: int = SEED) -> list[tuple[str, dict]]:
     return out
 
 
-def tune_results(train: DataFrame) -> list[tuple[str, dict, float]]:
+def tuned_forests() -> dict[str, Callable]:
+    return {name: _forest(ForestShape(**p)) for name, p in tuning_candidates()}
+
+
+def tune_results(train: DataFrame, scores: dict[str, list[dict]] | None = None) -> list[tuple[str, dict, float]]:
+    """Mean accuracy of every tuning candidate, from known fold ``scores`` if given."""
     cands = tuning_candidates()
-    scores = cross_validated(train, {name: _forest(ForestShape(**p)) for name, p in cands})
+    scores = scores or cross_validated(train, tuned_forests())
     return [(name, p, float(np.mean([f["accuracy"] for f in scores[name]]))) for name, p in cands]
 
 
@@ -366,7 +372,11 @@ def _importance_table(spark: SparkSession, train: DataFrame, params: dict) -> Da
 
 
 def learning_curves(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Mean training and validation accuracy of the default forest on nested 10..100% samples of each fold."""
+    """Mean training and validation accuracy of a forest on nested 10..100% samples of each fold.
+
+    Every size is fitted on all of its rows, so this is MLlib's forest of 20
+    trees of depth 5, not the deep one that learns from a bounded sample.
+    """
     train = _train_rows(spark, data_dir)
     shares = [0.1, 0.325, 0.55, 0.775, 1.0]
     assigned = splits.stratified_folds(train, LABEL, k=folds, seed=SEED).withColumn(
@@ -376,13 +386,13 @@ def learning_curves(spark: SparkSession, data_dir: str, folds: int = 5) -> DataF
     def one(args):
         f, share = args
         fit_rows = assigned.where((F.col("fold") != f) & (F.col("_u") < share))
-        held = assigned.where(F.col("fold") == f)
         prep, fills, _ = fit_preparation(fit_rows)
         fit_x = prepare(prep, fills, fit_rows).cache()
-        vector = vector_to_array("features")
-        model = fit_forest(fit_x, vector, LABEL, ForestShape(), seed=SEED)
-        tr = fold_metrics(score_forest(model, fit_x, vector, [LABEL]))["accuracy"]
-        va = fold_metrics(score_forest(model, prepare(prep, fills, held), vector, [LABEL]))["accuracy"]
+        forest = _mllib(lambda: RandomForestClassifier(labelCol="label", numTrees=20, maxDepth=5, maxBins=128, seed=SEED))
+        both = prepare(prep, fills, assigned.where((F.col("fold") == f) | (F.col("_u") < share)))
+        scored = forest(fit_x, both).join(assigned.select("claim_id", (F.col("fold") == f).alias("_held")), "claim_id").cache()
+        tr, va = (fold_metrics(scored.where(part))["accuracy"] for part in ("not _held", "_held"))
+        scored.unpersist()
         n = fit_x.count()
         fit_x.unpersist()
         return share, n, tr, va
@@ -415,9 +425,11 @@ def baseline_workflow(spark: SparkSession, data_dir: str, claims_table: str | No
     rows = split_70_30(baseline_rows(claims))
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
-    scores = cross_validated(train, candidates())
+    # One cross-validation serves the comparison and the tuning, so every fold is prepared once.
+    scores = cross_validated(train, candidates() | (tuned_forests() if reports_out else {}))
     board = []
-    for name, folds in scores.items():
+    for name in candidates():
+        folds = scores[name]
         board.append(
             (name, float(np.mean([f["accuracy"] for f in folds])), float(np.mean([f["f1"] for f in folds])),
              float(np.mean([f["kappa"] for f in folds])))
@@ -428,7 +440,7 @@ def baseline_workflow(spark: SparkSession, data_dir: str, claims_table: str | No
         profiling.describe_numeric(claims, ["claim_id", "totalCharges"]).write.parquet(f"{reports_out}/summary")
         profiling.schema_info(claims).write.parquet(f"{reports_out}/schema")
         column_roles(claims).write.parquet(f"{reports_out}/distinct_counts")
-        results = tune_results(train)
+        results = tune_results(train, scores)
         params = dict(next(p for n, p, _ in results if n == _chosen(results)))
         _importance_table(spark, train, params).write.parquet(f"{reports_out}/feature_importance")
         prep, fills, _ = fit_preparation(train)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from claimlens.functions.codes import (
 )
 from claimlens.operators.encoding import fill_with, frequency_encode, mean_std, zscore
 from claimlens.operators.rows import labelled_claims, one_per_claim
+from claimlens.operators.stages import UnitDeviationScaler
 from claimlens.sources import tables
 
 FLAG_COLUMNS = [indicator_name(c) for c in MODEL_FLAG_CATEGORIES]
@@ -219,8 +220,8 @@ def forest_feature_pipeline() -> Pipeline:
                 stringOrderType="frequencyDesc",
             ),
             Imputer(inputCols=["age", "totalCharges"], outputCols=["age_filled", "totalCharges_filled"], strategy="mean"),
-            VectorAssembler(inputCols=["age_filled", "totalCharges_filled"], outputCol="numeric_features"),
-            StandardScaler(inputCol="numeric_features", outputCol="scaled_numeric", withMean=False, withStd=True),
+            UnitDeviationScaler(inputCols=["age_filled", "totalCharges_filled"], outputCols=["age_scaled", "totalCharges_scaled"]),
+            VectorAssembler(inputCols=["age_scaled", "totalCharges_scaled"], outputCol="scaled_numeric"),
             VectorAssembler(
                 inputCols=["insuranceName_index", "initialcarccode_index", "scaled_numeric"], outputCol="features"
             ),
@@ -269,7 +270,7 @@ WITH l AS (SELECT claim_id, insuranceName, coalesce(initialcarccode, 'Unknown')
      s AS (SELECT stddev_samp(af) AS sa, stddev_samp(cf) AS sc FROM f)
 SELECT f.claim_id,
        [coalesce(p.i, (SELECT count(*) FROM p)), k.i,
-        CASE WHEN s.sa = 0 THEN 0.0 ELSE f.af / s.sa END, CASE WHEN s.sc = 0 THEN 0.0 ELSE f.cf / s.sc END] AS features,
+        CASE WHEN s.sa = 0 THEN f.af ELSE f.af / s.sa END, CASE WHEN s.sc = 0 THEN f.cf ELSE f.cf / s.sc END] AS features,
        y.label
 FROM f CROSS JOIN s LEFT JOIN p USING (insuranceName) JOIN k USING (code) JOIN y USING (appealOutcome)
 """
@@ -306,7 +307,7 @@ WITH l AS (SELECT claim_id, insuranceName, coalesce(initialcarccode, 'Unknown')
            FROM open_claims)
 SELECT o.claim_id,
        [coalesce(p.i, (SELECT count(*) FROM p)), coalesce(k.i, (SELECT count(*) FROM k)),
-        CASE WHEN s.sa = 0 THEN 0.0 ELSE coalesce(o.age, m.ma) / s.sa END,
-        CASE WHEN s.sc = 0 THEN 0.0 ELSE coalesce(o.ch, m.mc) / s.sc END] AS features
+        coalesce(o.age, m.ma) / CASE WHEN s.sa = 0 THEN 1.0 ELSE s.sa END,
+        coalesce(o.ch, m.mc) / CASE WHEN s.sc = 0 THEN 1.0 ELSE s.sc END] AS features
 FROM o CROSS JOIN s CROSS JOIN m LEFT JOIN p USING (insuranceName) LEFT JOIN k USING (code)
 """
