@@ -70,42 +70,48 @@ def openness(label: str) -> float:
     return 1.0 if label.startswith(PERMISSIVE) else UNKNOWN
 
 
-def postfix(expression: str) -> list[str]:
-    """A licence expression in postfix order, by the shunting-yard algorithm.
+def leading_postfix(text: str) -> tuple[list[str], int]:
+    """Longest start of ``text`` that is a well-formed licence expression: in postfix order, and where it ends.
 
-    ``with`` binds closest, then ``and``, then ``or``. Raises ValueError when
-    operands, operators or parentheses do not fit together.
+    One run of the shunting-yard algorithm, which remembers the last place where
+    the expression was whole; prose may follow it. ``with`` binds closest, then
+    ``and``, then ``or``. Without any such start, the result is empty.
     """
     out: list[str] = []
     waiting: list[str] = []
-    operand = True
-    for token in TOKEN.findall(expression):
-        word = token.lower()
-        if word in BINDING:
-            if operand:
-                raise ValueError(f"an operand is missing before {token}")
-            while waiting and waiting[-1] != "(" and BINDING[waiting[-1]] >= BINDING[word]:
-                out.append(waiting.pop())
+    whole: tuple[int, list[str], int] = (0, [], 0)
+    operand, depth = True, 0
+    for token in TOKEN.finditer(text):
+        word = token[0].lower()
+        follows = word in BINDING or word == ")"  # needs an operand before it
+        if follows == operand or (word == ")" and not depth):
+            break
+        if word == "(":
             waiting.append(word)
-            operand = True
-        elif token == ")":
-            if operand:
-                raise ValueError("an operand is missing before )")
-            while waiting and waiting[-1] != "(":
+            depth += 1
+        elif word == ")":
+            while waiting[-1] != "(":
                 out.append(waiting.pop())
-            if not waiting:
-                raise ValueError("unmatched )")
             waiting.pop()
-        elif not operand:
-            raise ValueError(f"an operator is missing before {token}")
-        elif token == "(":
-            waiting.append(token)
+            depth -= 1
+        elif word in BINDING:
+            while waiting and waiting[-1] != "(" and BINDING[waiting[-1]] >= BINDING[word]:
+                out.append(waiting.pop())
+            waiting.append(word)
         else:
-            out.append(token)
-            operand = False
-    if operand or "(" in waiting:
-        raise ValueError("the expression is incomplete")
-    return out + waiting[::-1]
+            out.append(token[0])
+        operand = word == "(" or word in BINDING
+        if not operand and not depth:
+            whole = len(out), waiting[::-1], token.end()
+    return out[: whole[0]] + whole[1], whole[2]
+
+
+def postfix(expression: str) -> list[str]:
+    """A whole licence expression in postfix order; ValueError when its parts do not fit together."""
+    out, end = leading_postfix(expression)
+    if not out or TOKEN.search(expression, end):
+        raise ValueError(f"no licence expression: {expression!r}")
+    return out
 
 
 def evaluate(expression: str) -> tuple[set[str], float]:
@@ -132,15 +138,8 @@ def evaluate(expression: str) -> tuple[set[str], float]:
 
 
 def leading_expression(text: str) -> str | None:
-    """Longest start of ``text`` that is a well-formed expression, up to 64 tokens; prose may follow it."""
-    ends = [m.end() for _, m in zip(range(64), TOKEN.finditer(text))]
-    for end in reversed(ends):
-        try:
-            postfix(text[:end])
-        except ValueError:
-            continue
-        return text[:end]
-    return None
+    """Longest start of ``text`` that is a well-formed expression; prose may follow it."""
+    return text[: leading_postfix(text)[1]] or None
 
 
 def automaton() -> ahocorasick.Automaton:

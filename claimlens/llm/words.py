@@ -41,6 +41,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _BLOCK), _powers(_INVERSE, _BLOCK)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base and of its inverse, for hashes of any span from running sums."""
+    return _powers(_BASE, n), _powers(_INVERSE, n)
+
+
 @dataclass
 class Words:
     """Words of a batch, in order: byte range, document (row of the batch) and hash."""

@@ -165,6 +165,9 @@ def test_licence_expressions():
         with pytest.raises(ValueError):
             licences.postfix(broken)
     assert licences.leading_expression("MIT. This file") is not None
+    names = [f"name{k}" for k in range(500)]
+    assert licences.evaluate(licences.leading_expression(f"({' OR '.join(names)}) and"))[0] == set(names)
+    assert licences.leading_expression("MIT OR (GPL-2.0-only AND MIT) see (the file") == "MIT OR (GPL-2.0-only AND MIT)"
 
 
 def test_licence_scan(spark):
@@ -212,6 +215,19 @@ def test_leaks_with_other_values(spark):
     assert set(got) == {0, 1} and not got[0].altered and got[1].altered and got[0].item_id == 7
 
 
+def test_short_items_and_excerpts_leak(spark):
+    rng, words = random.Random(11), vocabulary(11)
+    long = " ".join(rng.choices(words, k=80))
+    excerpt, scrap = (" ".join(long.split()[30 : 30 + k]) for k in (13, 9))
+    items = {1: "What is 12 + 30 * 4?", 2: "Who wrote it?", 3: long, 4: "17 + 4 = 21", 5: "", 6: "One"}
+    texts = [
+        "Easy. What is 12 + 30 * 4? It is 132.", "What is 7 + 5 * 2", "What is 12 - 30 * 4?", "He asked who wrote it? yes", "So: Who wrote it? Nobody",
+        f"before {excerpt} after", f"before {scrap} after", "17 + 4 = 21", "18 + 4 = 22", None, "", "what is 12 + 30 * 4 then",
+    ]
+    got = leaked_templates.leaked_items(docs_frame(spark, enumerate(texts)), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.altered) for r in got.collect()} == {(0, 1, False), (1, 1, True), (4, 2, False), (5, 3, False), (7, 4, False)}
+
+
 def test_preference_pairs(spark):
     # The chat turns are made up for this test.
     rows = [(1, s, 0, "user", "hi") for s in ("chosen", "rejected")] + [
