@@ -24,7 +24,6 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated three-word windows
 LINE_DOCUMENTS = 20  # a line may stand in so many documents of a host, however large the host is
 MOST_REMOVED = 50  # percent of a document's words
-LEAST_OWN = 10  # percent of a document's words that its own text has at least
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -72,7 +71,6 @@ def _beside_own_text(common: DataFrame) -> DataFrame:
     """Common lines (``host``, ``line``) of the rows that have text of their own, with its hash (``own``)."""
     own_words = F.col("n_words") - F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["words"])
     own_lines = F.col("n_lines") - F.size("lines")
-    enough = lambda words: words * 100 >= F.col("n_words") * LEAST_OWN
 
     def gaps(x: Column, k: Column) -> Column:
         before = x["at"] - F.coalesce(F.get("lines", k - 1)["at"], F.lit(-1)) - 1
@@ -81,13 +79,13 @@ def _beside_own_text(common: DataFrame) -> DataFrame:
 
     own = F.col("content").bitwiseXOR(_combined(F.col("lines.line"))).alias("own")
     each = (own_words / own_lines).alias("each")  # words of an own line
-    beside = common.where(own_lines > 0).where(enough(own_words)).select("row", "host", "n_words", each, own, F.inline(F.transform("lines", gaps)))
+    beside = common.where(own_lines > 0).select("row", "host", each, own, F.inline(F.transform("lines", gaps)))
     beside = settled(beside, "line-gaps")
     usual = lambda gap: (F.avg((F.col(gap) > 0).cast("int")) >= 0.5).alias(f"open_{gap}")
     places = broadcast_if_small(beside.groupBy("host", "line").agg(usual("before"), usual("after")))
     found = F.when(F.col("open_after"), F.col("after")).otherwise(0) + F.when(F.col("first") & F.col("open_before"), F.col("before")).otherwise(0)
-    rows = beside.join(places, ["host", "line"]).groupBy("row", "n_words").agg(F.sum(found * F.col("each")).alias("words"))
-    return beside.join(rows.where(enough(F.col("words"))).select("row"), "row").select("host", "line", "own")
+    rows = beside.join(places, ["host", "line"]).groupBy("row").agg(F.sum(found * F.col("each")).alias("words"))
+    return beside.join(rows.where("words > 0").select("row"), "row").select("host", "line", "own")
 
 
 def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source") -> tuple[DataFrame, DataFrame]:

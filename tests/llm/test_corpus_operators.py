@@ -103,6 +103,15 @@ def test_pages_that_are_mostly_template_are_rejected_and_edited_copies_are_kept(
     assert {r.doc_id for r in verdict.collect() if not r.kept} == {r.doc_id for r in gone.collect()} == set(range(70))
 
 
+def test_pages_with_little_text_of_their_own_are_rejected(spark):
+    rng, words = random.Random(12), vocabulary(12, 3000)
+    line = lambda k: " ".join(rng.choices(words, k=k))
+    template = [line(12) for _ in range(10)]
+    texts = ["\n".join([*template[:6], line(8), *template[6:]]) for _ in range(60)] + [line(60)]
+    verdict, _ = line_quality.judged_documents(docs_frame(spark, enumerate(texts)))
+    assert {r.doc_id for r in verdict.collect() if r.kept} == {60}
+
+
 def test_a_repeated_line_counts_the_same_in_a_large_host(spark):
     rng, words = random.Random(7), vocabulary(7, 3000)
     line = lambda k: " ".join(rng.choices(words, k=k))
