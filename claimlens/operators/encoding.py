@@ -51,20 +51,23 @@ def frequency_encode(
     over: str = "all",
     fill_token: str | None = None,
     missing_value: float | None = None,
+    shares: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
     """Add ``out`` = share of ``counted`` rows holding the row's category.
 
     ``counted`` defaults to ``rows``. With ``fill_token``, nulls in both frames
     first become that token and share its frequency. Rows whose category is
     null (or unseen in ``counted``) get ``missing_value``. An existing ``out``
-    column is replaced, so encoding twice gives the same columns.
+    column is replaced, so encoding twice gives the same columns. ``shares``
+    gives shares counted before (see :func:`category_shares`), so that nothing
+    is counted again.
     """
     out = out or f"{column}_freq"
     counted = rows if counted is None else counted
     if fill_token is not None:
         rows = rows.withColumn(column, F.coalesce(F.col(column), F.lit(fill_token)))
         counted = counted.withColumn(column, F.coalesce(F.col(column), F.lit(fill_token)))
-    lookup, groups = category_shares(counted.select(column), column, out, over)
+    lookup, groups = shares or category_shares(counted.select(column), column, out, over)
     rows = rows.drop(out)
     joined = attach(rows, lookup, column, how="left", lookup_rows=groups)
     if missing_value is not None:

@@ -7,6 +7,7 @@ table; the ``(spark, data_dir)`` jobs read the claims table of a folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
@@ -23,7 +24,7 @@ from claimlens.functions.codes import (
     indicator_name,
     present_number,
 )
-from claimlens.operators.encoding import fill_with, frequency_encode, mean_std, zscore
+from claimlens.operators.encoding import category_shares, fill_with, frequency_encode, mean_std, zscore
 from claimlens.operators.rows import labelled_claims, one_per_claim
 from claimlens.operators.stages import UnitDeviationScaler
 from claimlens.sources import tables
@@ -49,7 +50,8 @@ def _flags() -> list:
 
 
 def fixed_features_of(
-    claims: DataFrame, keep: Sequence[str] = (), stats_from: DataFrame | None = None, copies: bool = True
+    claims: DataFrame, keep: Sequence[str] = (), stats_from: DataFrame | None = None, copies: bool = True,
+    shares: dict[str, tuple[DataFrame, int]] | None = None,
 ) -> DataFrame:
     """The eight features read by the saved models, one row per claim (plus ``keep`` columns).
 
@@ -57,13 +59,15 @@ def fixed_features_of(
     given claims), so claims still waiting for an outcome can be encoded with
     the shares of the claims table the models learned from. ``copies=False``
     states that no claim is stored twice, which saves the de-duplicating shuffle.
+    ``shares`` are those of :func:`fixed_shares`, for frames encoded again and again.
     """
+    shares = shares or {}
     counted = claims if stats_from is None else stats_from
     needed = ["claim_id", "totalCharges", "dob", "insuranceName", "documentType", "initialcarccode", *keep]
     rows = claims.select(*dict.fromkeys(needed))
     rows = one_per_claim(rows) if copies else rows
-    rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=counted, missing_value=0.0)
-    rows = frequency_encode(rows, "documentType", "documentType_freq", counted=counted, missing_value=0.0)
+    rows = frequency_encode(rows, "insuranceName", "insurance_freq_enc", counted=counted, missing_value=0.0, shares=shares.get("insuranceName"))
+    rows = frequency_encode(rows, "documentType", "documentType_freq", counted=counted, missing_value=0.0, shares=shares.get("documentType"))
     return rows.select(
         "claim_id",
         present_number("totalCharges").alias("totalCharges"),
@@ -75,6 +79,12 @@ def fixed_features_of(
     )
 
 
+def fixed_shares(counted: DataFrame) -> dict[str, tuple[DataFrame, int]]:
+    """Payer and document shares for :func:`fixed_features_of`, counted over all rows of ``counted``."""
+    names = {"insuranceName": "insurance_freq_enc", "documentType": "documentType_freq"}
+    return {column: category_shares(counted.select(column), column, out) for column, out in names.items()}
+
+
 def fixed_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges, age, payer and document frequency, and four reason-category flags per claim."""
     return fixed_features_of(tables.claims(spark, data_dir))
@@ -161,6 +171,33 @@ WHERE c.appealOutcome IN ('Denied', 'Document Request', 'Paid')
 """
 
 
+@dataclass
+class ExplainedStatistics:
+    """What the explained job's features take from the claims a model is fitted on."""
+
+    shares: dict[str, tuple[DataFrame, int]]  # per category column, see category_shares
+    scales: dict[str, tuple[float | None, float | None]]  # mean and deviation per number
+
+
+EXPLAINED_CATEGORIES = {"insuranceName": "insuranceName_freq", "initialcarccode": "initialcarccode_freq"}
+
+
+def explained_statistics(fit: DataFrame) -> ExplainedStatistics:
+    """Payer and code shares among present values, and the scales of charges and age."""
+    shares = {column: category_shares(fit.select(column), column, out, over="non_null") for column, out in EXPLAINED_CATEGORIES.items()}
+    numbers = fit.withColumn("age", ages.age_year_or_zero("dob").cast("double"))
+    return ExplainedStatistics(shares, mean_std(numbers, ["totalCharges", "age"], ddof=0))
+
+
+def explained_features_of(rows: DataFrame, statistics: ExplainedStatistics, keep: Sequence[str] = ()) -> DataFrame:
+    """The explained job's four features for any claims, under the statistics of a model's training claims."""
+    for column, out in EXPLAINED_CATEGORIES.items():
+        rows = frequency_encode(rows, column, out, missing_value=0.0, shares=statistics.shares[column])
+    numbers = {"totalCharges": F.col("totalCharges"), "age": ages.age_year_or_zero("dob").cast("double")}
+    scaled = [F.coalesce(zscore(value, *statistics.scales[name]), F.lit(0.0)).alias(name) for name, value in numbers.items()]
+    return rows.select("claim_id", *EXPLAINED_CATEGORIES.values(), *scaled, *keep)
+
+
 def explained_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Payer and code shares among present values, z-scored charges and age, and label.
 
@@ -170,18 +207,8 @@ def explained_frame_of(claims: DataFrame, stats_from: DataFrame | None = None) -
     needed = ["insuranceName", "initialcarccode", "totalCharges", "dob"]
     rows = labelled_claims(claims, needed)
     fit = rows if stats_from is None else labelled_claims(stats_from, needed)
-    rows = frequency_encode(rows, "insuranceName", "insuranceName_freq", counted=fit, over="non_null", missing_value=0.0)
-    rows = frequency_encode(rows, "initialcarccode", "initialcarccode_freq", counted=fit, over="non_null", missing_value=0.0)
-    rows = rows.withColumn("age", ages.age_year_or_zero("dob").cast("double"))
-    stats = mean_std(fit.withColumn("age", ages.age_year_or_zero("dob").cast("double")), ["totalCharges", "age"], ddof=0)
-    return rows.select(
-        "claim_id",
-        "insuranceName_freq",
-        "initialcarccode_freq",
-        F.coalesce(zscore(F.col("totalCharges"), *stats["totalCharges"]), F.lit(0.0)).alias("totalCharges"),
-        F.coalesce(zscore(F.col("age"), *stats["age"]), F.lit(0.0)).alias("age"),
-        F.col("appealOutcome_encoded").alias("label"),
-    )
+    features = explained_features_of(rows, explained_statistics(fit), keep=["appealOutcome_encoded"])
+    return features.withColumnRenamed("appealOutcome_encoded", "label")
 
 
 def explained_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:

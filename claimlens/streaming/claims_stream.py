@@ -180,6 +180,15 @@ def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def read_intake_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """The intake folder (or one file) as a stream of raw records."""
+    reader = spark.readStream.schema(INTAKE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    folder, name = _as_folder(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return conform(reader.parquet(folder), INTAKE_SCHEMA, "claim_intake")
+
+
 def start(
     spark: SparkSession,
     intake_path: str,
@@ -192,12 +201,7 @@ def start(
     compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start streaming the intake folder into the claims state under ``state_dir``."""
-    reader = spark.readStream.schema(INTAKE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    folder, name = _as_folder(spark, intake_path)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
-    stream = reader.parquet(folder)
-    stream = conform(stream, INTAKE_SCHEMA, "claim_intake")
+    stream = read_intake_stream(spark, intake_path, files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         process_batch(spark, claims, state_dir, batch, batch_id, keep_counts, compact_every)
