@@ -61,3 +61,16 @@ def test_random_split_shares(spark, data_root):
     shares = {r[0]: r[1] / n for r in out.groupBy("split").count().collect()}
     for name, want in [("train", 0.7), ("validation", 0.15), ("test", 0.15)]:
         assert abs(shares[name] - want) < 0.01
+
+
+def test_first_of_class_takes_the_lowest_ranks(spark, monkeypatch):
+    monkeypatch.setattr(splits, "ROWS_PER_BUCKET", 16)
+    once = spark.range(500).select((F.col("id") % 3).cast("int").alias("label"), F.col("id").alias("claim_id"))
+    quotas = {0: 40, 1: 0, 2: 166}
+    ranks = {r["claim_id"]: r["_rank"] for r in splits.class_rank(once, "label", salt="s").collect()}
+    for r in splits.first_of_class(once, "label", quotas, salt="s").collect():
+        assert r["_first"] == (ranks[r["claim_id"]] <= quotas[r["label"]])
+    # Rows that share keys, or have none, still fill the quotas exactly.
+    shared = once.withColumn("claim_id", F.when(F.col("claim_id") % 5 > 0, F.floor(F.col("claim_id") / 60)))
+    taken = splits.first_of_class(shared, "label", quotas, salt="s").where("_first").groupBy("label").count().collect()
+    assert {r["label"]: r["count"] for r in taken} == {0: 40, 2: 166}
