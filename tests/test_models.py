@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimlens.operators import boosting, tree_ensemble
 from claimlens.operators.linear_fit import fit_ordinal, fit_softmax, softmax_terms
 from claimlens.operators.tree_ensemble import Node, Tree
+from claimlens.plans import model_queries
 
 
 def _made_up(spark, n=400, seed=1):
@@ -192,3 +193,15 @@ def test_forest_beats_majority_on_held_out_claims(spark, data_root, tmp_path):
     top_share = scored.groupBy("appealOutcome_encoded").count().agg(F.max("count")).first()[0] / scored.count()
     majority_f1 = (2 * top_share / (1 + top_share)) / 3
     assert f1 > majority_f1
+
+
+def test_split_frames_are_built_once(spark):
+    """A fit reads its training rows many times; no read may join or derive them again."""
+    claims = spark.range(60).select("id", F.element_at(F.array(F.lit("Denied"), F.lit("Document Request"), F.lit("Paid")), (F.col("id") % 3 + 1).cast("int")).alias("appealOutcome"))
+    claims = claims.withColumnRenamed("id", "claim_id")
+    assigned, _ = model_queries.holdout(claims)
+    train, test = model_queries._with_split(claims, assigned)
+    assert (train.count(), test.count()) == (48, 12)
+    for part in (assigned, train, test):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan and "Window" not in plan
