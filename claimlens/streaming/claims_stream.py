@@ -20,6 +20,10 @@ claim a batch touches, the contribution of its previous version (from the
 winners log, else the stored claims) is retracted and that of its new
 version added. Counts of batch n are counts of batch n - 1 plus that change,
 written under ``counts/batch_id=<n>``; a replay recomputes the same numbers.
+
+Every batch costs a fixed time, and one that keeps counts reads the stored
+claims. So a batch takes all files that wait, up to ``BATCH_BYTES``: a backlog of
+many small files is a few batches, not one for each file.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ from claimlens.streaming import ingest
 
 # Batches between compacted snapshots of the winners log.
 COMPACT_EVERY = 50
+# Size of the waiting files that one batch takes at most (or one larger file).
+BATCH_BYTES = 1 << 30
 
 
 def _batch_folders(spark: SparkSession, path: str) -> list[int]:
@@ -180,9 +186,17 @@ def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_intake_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The intake folder (or one file) as a stream of raw records."""
-    reader = spark.readStream.schema(INTAKE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+def read_intake_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The intake folder (or one file) as a stream of raw records.
+
+    A batch takes the files that wait, oldest first: ``files_per_trigger`` of
+    them, or with None as many as hold ``BATCH_BYTES``.
+    """
+    reader = spark.readStream.schema(INTAKE_SCHEMA)
+    if files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     folder, name = _as_folder(spark, path)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
@@ -195,7 +209,7 @@ def start(
     claims: DataFrame,
     state_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     keep_counts: bool = False,
     available_now: bool = True,
     compact_every: int | None = COMPACT_EVERY,

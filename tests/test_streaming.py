@@ -7,6 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from claimlens.operators.claims_stats import denial_rate_by_category
 from claimlens.plans import ingest_queries as iq
 from claimlens.plans import stream_queries as stq
 from claimlens.sources import tables
@@ -68,6 +69,16 @@ def test_restart_and_replay_over_many_files(spark, data_root, tmp_path, compact_
 
     expected = ingest.merge_intake(claims, intake)
     _same(claims_stream.current_claims(spark, claims, state), expected)
-    from claimlens.operators.claims_stats import denial_rate_by_category
+    _same(claims_stream.current_denial_rates(spark, state, claims), denial_rate_by_category(expected))
+
 
+def test_a_backlog_of_small_files_is_one_batch(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    claims, intake = tables.claims(spark, d), tables.intake(spark, d)
+    intake.repartition(6).write.parquet(str(tmp_path / "feed"))
+    state = str(tmp_path / "state")
+    claims_stream.start(spark, str(tmp_path / "feed"), claims, state, str(tmp_path / "checkpoint"), keep_counts=True).awaitTermination()
+    assert os.listdir(os.path.join(state, "winners")) == ["batch_id=0"]
+    expected = ingest.merge_intake(claims, intake)
+    _same(claims_stream.current_claims(spark, claims, state), expected)
     _same(claims_stream.current_denial_rates(spark, state, claims), denial_rate_by_category(expected))
