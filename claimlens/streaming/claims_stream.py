@@ -34,7 +34,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions.codes import carc_category
 from claimlens.operators.claims_stats import denial_rate_by_category
-from claimlens.operators.lookup import attach
 from claimlens.operators.rows import one_per_claim
 from claimlens.sources.tables import INTAKE_SCHEMA, conform
 from claimlens.streaming import ingest
@@ -123,12 +122,12 @@ def _contribution(rows: DataFrame, sign: int) -> DataFrame:
 
 def _count_changes(spark: SparkSession, claims: DataFrame, state_dir: str, batch_id: int, batch_winners: DataFrame) -> DataFrame:
     """Change of the category counts caused by one batch's winners."""
-    touched = batch_winners.select("claim_id").distinct()
+    touched = batch_winners.select("claim_id")
     previous_log = winners_log(spark, state_dir, before=batch_id)
     prev_winner = None
     if previous_log is not None:
-        prev_winner = ingest.latest_per_claim(attach(previous_log, touched, "claim_id", how="left_semi"))
-    base = attach(one_per_claim(claims).select(*ingest.CLAIM_FIELDS), touched, "claim_id", how="left_semi")
+        prev_winner = ingest.latest_per_claim(previous_log.join(touched, "claim_id", "left_semi"))
+    base = one_per_claim(claims.select(*ingest.CLAIM_FIELDS).join(touched, "claim_id", "left_semi"))
 
     # Previous version: the last logged winner, else the stored row.
     if prev_winner is not None:
@@ -162,7 +161,9 @@ def process_batch(
     ).parquet(f"{state_dir}/quarantine/{folder}")
     winners = ingest.latest_per_claim(ingest.typed_records(checked.where(F.col("reason").isNull())))
     winners_path = f"{state_dir}/winners/{folder}"
+    winners.write.mode("overwrite").parquet(winners_path)
     if keep_counts:
+        winners = spark.read.schema(winners.schema).parquet(winners_path)
         previous = [b for b in _batch_folders(spark, f"{state_dir}/counts") if b < batch_id]
         if previous:
             before = spark.read.parquet(f"{state_dir}/counts/batch_id={previous[-1]}")
@@ -171,7 +172,6 @@ def process_batch(
         changes = _count_changes(spark, claims, state_dir, batch_id, winners)
         counts = _counts_table(before.select("carc_category", "claims", "denied").unionByName(changes))
         counts.write.mode("overwrite").parquet(f"{state_dir}/counts/{folder}")
-    winners.write.mode("overwrite").parquet(winners_path)
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(spark, state_dir, batch_id)
 
