@@ -186,11 +186,11 @@ def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def read_intake_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def read_intake_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """The intake folder (or one file) as a stream of raw records.
 
     A batch takes the files that wait, oldest first: ``files_per_trigger`` of
-    them, or with None as many as hold ``BATCH_BYTES``.
+    them, or by default as many as hold ``BATCH_BYTES``.
     """
     reader = spark.readStream.schema(INTAKE_SCHEMA)
     if files_per_trigger is None:
