@@ -47,6 +47,24 @@ def test_similar_documents_match_all_pairs(spark, near_copies, size, percent, mo
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == components(near_copies, size, percent)
 
 
+def test_sets_without_a_possible_partner_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "PAIRED", 3)
+    compared, compare = {}, set_join._possible_in_blocks
+
+    def counted(placed, sketches, percent, closest):
+        compared[closest] = placed.count()
+        return compare(placed, sketches, percent, closest)
+
+    monkeypatch.setattr(set_join, "_possible_in_blocks", counted)
+    # A passage that all texts share, and some words of each one's own: common segments, but no links.
+    rng = random.Random(3)
+    passage, words = rng.choices(vocabulary(3), k=52), vocabulary(4, 600)
+    texts = [" ".join(passage + words[10 * i : 10 * i + 10]) for i in range(60)]
+    rows = set_join.similar_documents(docs_frame(spark, enumerate(texts))).collect()
+    assert all(r.component_id == r.doc_id for r in rows)
+    assert compared[True] > 0 and compared[False] == 0
+
+
 def test_parity_bits_never_claim_more_differences_than_there_are():
     random = np.random.default_rng(5)
     for own, common, other in [(0, 40, 0), (3, 700, 9), (300, 300, 2000), (1, 0, 1), (5000, 20000, 10)]:
